@@ -26,8 +26,8 @@ def _session(app: str) -> SparkSession:
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="candlewick")
-    parser.add_argument("job", help="a batch job name (e.g. minute_candles), or gate, gated-candles, "
-                                    "ingest, candles, consume")
+    parser.add_argument("job", help="a batch job name (e.g. minute_candles), or inspect, gate, "
+                                    "gated-candles, ingest, candles, consume")
     parser.add_argument("data_dir", help="folder holding the tick tables")
     parser.add_argument("--out", help="folder to write the result to")
     parser.add_argument("--checkpoint", help="checkpoint folder for streams")
@@ -36,6 +36,12 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     spark = _session(f"candlewick-{args.job}")
 
+    if args.job == "inspect":
+        raw = jobs.tables.raw_ticks(spark, args.data_dir)
+        print(f"rows: {jobs.raw_row_count(spark, args.data_dir).first().row_count}")
+        raw.printSchema()
+        jobs.raw_inspect(spark, args.data_dir).show(10, truncate=False)
+        return 0
     if args.job == "gate":
         summary = jobs.quality_summary(spark, args.data_dir)
         summary.show(truncate=False)

@@ -135,16 +135,24 @@ def spread_pct(high: Column, low: Column) -> Column:
 
 def finish_candles(partials: DataFrame, threshold: float = ALERT_THRESHOLD_PCT,
                    label: Column | None = None) -> DataFrame:
-    """Final candle columns from partial candles."""
+    """Final candle columns from partial candles.
+
+    The mean and the raw spread are computed once in a first projection and
+    rounded in the second, so each rounding refers to a column instead of
+    repeating the arithmetic it rounds.
+    """
     label = window_label(F.col("window_start"), F.col("window_end")) if label is None else label
-    avg = round_binary(F.col("sum_price").cast("double") / F.col("tick_count"))
-    spread = spread_pct(F.col("high"), F.col("low"))
-    return (
-        partials.withColumn("window", label)
-        .withColumn("avg_price", avg)
-        .withColumn("spread_pct", spread)
-        .withColumn("alert", F.col("spread_pct") > F.lit(threshold))
-        .select(*CANDLE_COLUMNS)
+    raw_values = partials.select(
+        "*",
+        label.alias("window"),
+        (F.col("sum_price").cast("double") / F.col("tick_count")).alias("_mean"),
+        F.when(F.col("low") > 0, (F.col("high") - F.col("low")) / F.col("low") * F.lit(100.0)).alias("_spread"),
+    )
+    spread = F.coalesce(round_binary(F.col("_spread")), F.lit(0.0))
+    return raw_values.select(
+        "symbol", "window_start", "window_end", "window", "open", "high", "low", "close",
+        round_binary(F.col("_mean")).alias("avg_price"), "volume", "tick_count",
+        spread.alias("spread_pct"), (spread > F.lit(threshold)).alias("alert"),
     )
 
 

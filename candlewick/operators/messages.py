@@ -8,6 +8,8 @@ fields rather than the raw payload bytes.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from candlewick.functions.metrics import observe_counts
@@ -151,9 +153,12 @@ def symbol_partitions(messages: DataFrame) -> DataFrame:
     """
     per_pair = (distinct_messages(messages)
                 .groupBy("symbol", "partition").agg(F.count(F.lit(1)).alias("n")))
+    # Most messages first, then the lowest partition: one DECIMAL(38,0) key so
+    # that max_by keeps a hash aggregate.
+    rank = (F.col("n").cast("decimal(38,0)") * F.lit(Decimal(10 ** 11))
+            + (F.lit(2 ** 31) - F.col("partition")).cast("decimal(38,0)")).cast("decimal(38,0)")
     return per_pair.groupBy("symbol").agg(
         F.sum("n").alias("messages"),
         F.count(F.lit(1)).alias("partitions"),
-        F.max(F.struct(F.col("n"), (-F.col("partition")).alias("neg")))["neg"].alias("_neg"),
-    ).select(
-        "symbol", "messages", "partitions", (-F.col("_neg")).cast("int").alias("main_partition"))
+        F.max_by("partition", rank).cast("int").alias("main_partition"),
+    )

@@ -33,7 +33,8 @@ def spread(df: DataFrame) -> DataFrame:
     already split at least that finely (any large table) are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    splits = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
+    if splits < cores:
         return df.repartition(cores)
     return df
 

@@ -1,13 +1,15 @@
 """Table and stream sources with declared schemas."""
 
 from candlewick.sources.tables import (
-    read_table, tick_messages, raw_ticks, trade_prints, instruments, table_path,
+    read_table, read_raw_table, tick_messages, raw_ticks, trade_prints, instruments, table_path,
 )
 from candlewick.sources.streams import (
     message_stream, print_stream, kafka_source_options, kafka_sink_options,
+    kafka_message_stream, kafka_messages,
 )
 
 __all__ = [
-    "read_table", "tick_messages", "raw_ticks", "trade_prints", "instruments", "table_path",
+    "read_table", "read_raw_table", "tick_messages", "raw_ticks", "trade_prints", "instruments", "table_path",
     "message_stream", "print_stream", "kafka_source_options", "kafka_sink_options",
+    "kafka_message_stream", "kafka_messages",
 ]

@@ -50,3 +50,11 @@ def trade_prints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "instruments")
+
+
+def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The raw table at ``path`` in ``fmt`` (``parquet``, or ``delta`` where installed)."""
+    reader = spark.read.format(fmt)
+    if fmt == "parquet":
+        reader = reader.schema(RAW)
+    return reader.load(path)

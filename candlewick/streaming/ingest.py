@@ -26,10 +26,15 @@ def start_writer(frame: DataFrame, path: str, checkpoint: str, *, fmt: str = "pa
                  available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
                  output_mode: str = "append", partition_by: list[str] | None = None,
                  options: dict[str, str] | None = None) -> StreamingQuery:
-    """Start an append stream into ``path`` with its own checkpoint."""
+    """Start an append stream into ``path`` with its own checkpoint.
+
+    ``fmt`` is a file format (``parquet``, ``json``, ``delta`` where
+    installed), ``kafka`` (pass :func:`~candlewick.sources.streams.kafka_sink_options`
+    as ``options``), or ``console`` for a log of rows.
+    """
     writer = (frame.writeStream.format(fmt).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
-    if fmt != "kafka":
+    if fmt not in ("kafka", "console", "memory") and path:
         writer = writer.option("path", path)
     for k, v in (options or {}).items():
         writer = writer.option(k, v)
