@@ -1,6 +1,6 @@
 """Column functions: exact rounding, time text, payload decoding and encoding."""
 
-from candlewick.functions.numeric import round_binary, python_float_text, python_value_text
+from candlewick.functions.numeric import round_binary, with_python_float_text, python_text
 from candlewick.functions.timetext import (
     iso_instant, utc_iso_text, utc_hms, window_label, epoch_micros,
 )
@@ -9,7 +9,7 @@ from candlewick.functions.payload import (
 )
 
 __all__ = [
-    "round_binary", "python_float_text", "python_value_text",
+    "round_binary", "with_python_float_text", "python_text",
     "iso_instant", "utc_iso_text", "utc_hms", "window_label", "epoch_micros",
     "decode_utf8", "parse_tick", "tick_json", "arrival_key", "arrival_parts",
 ]

@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import math
 
-import pandas as pd
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 # Veltkamp splitting constant 2^27 + 1: splits a double into two halves whose
 # products with a short factor are exact.
@@ -58,31 +57,76 @@ def round_binary(x: Column, digits: int = 2) -> Column:
     )
 
 
-def python_float_text(x: Column) -> Column:
-    """A double as Python's ``repr`` writes it: shortest round-trip digits.
+def _shortest_scientific(x: Column) -> Column:
+    """Shortest ``%e`` text that reads back as ``x``: 1 to 17 significant
+    digits are tried in order and the first that round-trips is kept
+    (``coalesce`` stops at the first hit, so short values stay cheap)."""
+    candidates = []
+    for digits in range(1, 18):
+        text = F.format_string(f"%.{digits - 1}e", x)
+        candidates.append(F.when(text.try_cast("double") == x, text))
+    return F.coalesce(*candidates)
+
+
+def _python_layout(x: Column, sci: Column) -> Column:
+    """Lay out shortest ``%e`` text ``sci`` of ``x`` as Python's ``repr`` does."""
+    negative = sci.startswith("-")
+    body = F.when(negative, sci.substr(F.lit(2), F.length(sci))).otherwise(sci)
+    mantissa = F.substring_index(body, "e", 1)
+    exp = F.substring_index(body, "e", -1).cast("int")
+    digits = F.translate(mantissa, ".", "")
+    n = F.length(digits)
+    fixed = (
+        F.when(exp >= n - 1, F.concat(digits, F.repeat(F.lit("0"), exp - n + 1), F.lit(".0")))
+        .when(exp >= 0, F.concat(digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, n)))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits))
+    )
+    exp_digits = F.abs(exp).cast("string")
+    scientific = F.concat(
+        digits.substr(F.lit(1), F.lit(1)),
+        F.when(n > 1, F.concat(F.lit("."), digits.substr(F.lit(2), n))).otherwise(F.lit("")),
+        F.lit("e"), F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
+        F.when(F.length(exp_digits) < 2, F.concat(F.lit("0"), exp_digits)).otherwise(exp_digits),
+    )
+    laid_out = F.concat(
+        F.when(negative, F.lit("-")).otherwise(F.lit("")),
+        F.when((exp >= -4) & (exp < 16), fixed).otherwise(scientific),
+    )
+    return (
+        F.when(x.isNull(), F.lit(None).cast("string"))
+        .when(F.isnan(x), F.lit("nan"))
+        .when(x == F.lit(math.inf), F.lit("inf"))
+        .when(x == F.lit(-math.inf), F.lit("-inf"))
+        .otherwise(laid_out)
+    )
 
-    ``101.0``, ``206.02``, ``nan``, ``inf``, ``1e+16``. Java's
-    ``Double.toString`` is not always the shortest form, so this one formatter
-    runs as an Arrow-batched pandas UDF; it is only used to render log lines.
-    Null stays null. The UDF is defined here so that it is shipped to the
-    Python workers by value and needs no installed package there.
-    """
 
-    @F.pandas_udf("string")
-    def float_text(s: pd.Series) -> pd.Series:
-        return s.map(lambda v: repr(float(v)))
+def with_python_float_text(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add text columns rendering doubles as Python's ``repr`` writes them.
 
-    return F.when(x.isNotNull(), float_text(x.cast("double")))
+    ``columns`` maps a double column to the name of its text column, e.g.
+    ``101.0``, ``206.02``, ``nan``, ``inf``, ``1e+16``, ``1.5e-05``: plain
+    notation for decimal exponents -4 to 15 (with at least one fraction
+    digit), scientific otherwise. Java's ``Double.toString`` is not always the
+    shortest form, so the digits come from the shortest round-tripping ``%e``
+    text, computed once per value in its own projection and then laid out.
+    Null stays null. Everything runs in the JVM.
+    """
+    staged = df.select("*", *[_shortest_scientific(F.col(src)).alias(f"_sci_{out}")
+                              for src, out in columns.items()])
+    return staged.select(
+        *df.columns,
+        *[_python_layout(F.col(src), F.col(f"_sci_{out}")).alias(out) for src, out in columns.items()],
+    )
 
 
-def python_value_text(x: Column, kind: str) -> Column:
-    """Render a value the way a Python f-string does; null becomes ``None``.
+def python_text(x: Column, kind: str) -> Column:
+    """A value as a Python f-string writes it, null as ``None``.
 
-    ``kind`` is ``"double"``, ``"int"`` or ``"str"``.
+    ``kind`` is ``"int"`` or ``"str"``; doubles go through
+    :func:`with_python_float_text` first and are passed here as ``"str"``.
     """
-    if kind == "double":
-        text = python_float_text(x)
-    elif kind == "int":
+    if kind == "int":
         text = x.cast("string")
     elif kind == "str":
         text = x

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from candlewick.functions.metrics import observe_counts
-from candlewick.functions.numeric import python_float_text, round_binary
+from candlewick.functions.numeric import round_binary, with_python_float_text
 from candlewick.functions.payload import arrival_key, arrival_parts
 from candlewick.functions.timetext import iso_instant, window_label
 from candlewick.operators.messages import distinct_messages, usable_tick, with_event_time
@@ -276,23 +276,28 @@ def candle_json_rows(candle_rows: DataFrame) -> DataFrame:
     return candle_rows.select("symbol", "window_start", candle_json(candle_rows).alias("json"))
 
 
-def candle_line(candle_rows: DataFrame) -> Column:
-    """The one-line log message of a candle, prefixed ALERT or CANDLE."""
+_LINE_NUMBERS = ["open", "high", "low", "close", "avg_price", "spread_pct"]
+
+
+def candle_message_rows(candle_rows: DataFrame) -> DataFrame:
+    """symbol, window_start and the candle's one-line log message:
+    ``<prefix> | <symbol> | Window: <window> | O:.. H:.. L:.. C:.. | Avg:.. |
+    Vol:.. | Spread:..%`` with prefix ALERT or CANDLE and numbers as Python
+    writes them."""
+    texts = with_python_float_text(candle_rows, {c: f"_{c}_text" for c in _LINE_NUMBERS})
+
     def num(c: str) -> Column:
-        return python_float_text(F.col(c))
+        return F.col(f"_{c}_text")
 
     prefix = F.when(F.col("alert"), F.lit("🚨 ALERT")).otherwise(F.lit("📊 CANDLE"))
-    return F.concat(
+    line = F.concat(
         prefix, F.lit(" | "), F.col("symbol"), F.lit(" | Window: "), F.col("window"),
         F.lit(" | O:"), num("open"), F.lit(" H:"), num("high"), F.lit(" L:"), num("low"),
         F.lit(" C:"), num("close"), F.lit(" | Avg:"), num("avg_price"),
         F.lit(" | Vol:"), F.col("volume").cast("string"),
         F.lit(" | Spread:"), num("spread_pct"), F.lit("%"),
     )
-
-
-def candle_message_rows(candle_rows: DataFrame) -> DataFrame:
-    return candle_rows.select("symbol", "window_start", candle_line(candle_rows).alias("line"))
+    return texts.select("symbol", "window_start", line.alias("line"))
 
 
 def alert_messages(candle_rows: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from candlewick.functions.numeric import python_value_text
+from candlewick.functions.numeric import python_text, with_python_float_text
 from candlewick.functions.payload import arrival_key
 from candlewick.operators.messages import distinct_messages
 
@@ -57,23 +57,27 @@ def dedup_flags(messages: DataFrame) -> DataFrame:
             .drop("_dup"))
 
 
-def processing_line(symbol, price, volume, event_id, is_duplicate):
-    """The consumer's log line: processed tick or skipped duplicate."""
+def processing_line(symbol, price_text, volume, event_id, is_duplicate):
+    """The consumer's log line: processed tick or skipped duplicate.
+
+    ``price_text`` is the price already rendered as Python text
+    (:func:`~candlewick.functions.numeric.with_python_float_text`).
+    """
     processed = F.concat(
-        F.lit("Processing: "), python_value_text(symbol, "str"),
-        F.lit(" @ $"), python_value_text(price, "double"),
-        F.lit(" | volume = "), python_value_text(volume, "int"),
-        F.lit(" | event_id = "), python_value_text(event_id, "str"),
+        F.lit("Processing: "), python_text(symbol, "str"),
+        F.lit(" @ $"), python_text(price_text, "str"),
+        F.lit(" | volume = "), python_text(volume, "int"),
+        F.lit(" | event_id = "), python_text(event_id, "str"),
     )
-    skipped = F.concat(F.lit("Skipping duplicate event: "), python_value_text(event_id, "str"))
+    skipped = F.concat(F.lit("Skipping duplicate event: "), python_text(event_id, "str"))
     return F.when(is_duplicate, skipped).otherwise(processed)
 
 
 def tick_dedup_log(messages: DataFrame) -> DataFrame:
     """partition, offset, event_id, is_duplicate and the log line of every message."""
-    flagged = dedup_flags(messages)
+    flagged = with_python_float_text(dedup_flags(messages), {"price": "_price_text"})
     return flagged.select(
         "partition", "offset", "event_id", "is_duplicate",
-        processing_line(F.col("symbol"), F.col("price"), F.col("volume"),
+        processing_line(F.col("symbol"), F.col("_price_text"), F.col("volume"),
                         F.col("event_id"), F.col("is_duplicate")).alias("line"),
     )

@@ -3,7 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from candlewick.functions.numeric import python_float_text, python_value_text, round_binary
+from candlewick.functions.numeric import python_text, round_binary, with_python_float_text
 
 
 def test_round_binary_matches_python_round(spark):
@@ -27,10 +27,13 @@ def test_round_binary_passes_special_values(spark):
 
 
 def test_python_float_text(spark):
-    values = [101.0, 206.02, 0.1 + 0.2, 1e16, 1e-5, 2e23, float("nan"), math.inf, -math.inf, 7.0]
+    rng = random.Random(9)
+    values = [101.0, 206.02, 0.1 + 0.2, 1e16, 1e-5, 2e23, float("nan"), math.inf, -math.inf, 7.0,
+              0.0, -0.0, 5e-324, 1.7976931348623157e308, 123456789012345.6, 1e-4, 0.00012]
+    values += [round(rng.uniform(-1e5, 1e5), rng.randint(0, 6)) for _ in range(3000)]
+    values += [rng.uniform(0, 1) * 10 ** rng.randint(-20, 16) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
-    got = [r.t for r in df.select(python_float_text(F.col("x")).alias("t")).collect()]
+    got = [r.t for r in with_python_float_text(df, {"x": "t"}).collect()]
     assert got[:-1] == [repr(v) for v in values]
     assert got[-1] is None
-    none = df.select(python_value_text(F.col("x"), "double").alias("t")).collect()[-1].t
-    assert none == "None"
+    assert df.select(python_text(F.lit(None).cast("string"), "str").alias("t")).first().t == "None"
