@@ -1,6 +1,6 @@
 """Message payloads: UTF-8 decoding, JSON tick parsing and encoding, arrival keys.
 
-Parsing follows one fixed contract for a tick payload. The payload text is
+Parsing follows one fixed rule set for a tick payload. The payload text is
 read as one JSON object with the fields symbol, price, volume, timestamp and
 event_id; other fields are ignored. Null, empty, invalid or non-object JSON
 yields five nulls. A field is null when missing, JSON null or of the wrong
@@ -41,6 +41,17 @@ def _looks_structured(c: Column) -> Column:
     return c.isin("true", "false") | c.startswith("{") | c.startswith("[")
 
 
+_NUMBER_START = list("-0123456789NI")
+
+
+def _looks_numeric(c: Column) -> Column:
+    """Text a number token could have become. Cheap checks first: ordinary
+    timestamps contain ':' and ids start with a letter, so the regex runs
+    only on the rare rest."""
+    return (F.substring(c, 1, 1).isin(_NUMBER_START) & ~c.contains(":")
+            & c.rlike(_NUMBER_TOKEN))
+
+
 def _json_kind(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
 
@@ -56,8 +67,8 @@ def parse_tick(df: DataFrame, text_col: str, out_col: str = "tick") -> DataFrame
     closes_object = (F.substring(text, -1, 1) == F.lit("}")) | text.rlike(r"\}[ \t\n\r]*$")
     sym, ts, eid, price = (parsed[f] for f in ("symbol", "timestamp", "event_id", "price"))
     sym_suspect = _looks_structured(sym)
-    ts_suspect = _looks_structured(ts) | ts.rlike(_NUMBER_TOKEN)
-    eid_suspect = _looks_structured(eid) | eid.rlike(_NUMBER_TOKEN)
+    ts_suspect = _looks_structured(ts) | _looks_numeric(ts)
+    eid_suspect = _looks_structured(eid) | _looks_numeric(eid)
     price_suspect = F.isnan(price) | (F.abs(price) == F.lit(math.inf))
     suspect = (
         F.coalesce(sym_suspect, F.lit(False)) | F.coalesce(ts_suspect, F.lit(False))

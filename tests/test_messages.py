@@ -7,7 +7,7 @@ from candlewick.operators import messages as M
 from candlewick.operators.publish import encode_raw
 from tests.builders import at, messages, raw_table
 
-# Made-up payloads covering the parse contract, one per message.
+# Made-up payloads covering the parse rules, one per message.
 PAYLOADS = [
     b'{"symbol": "AAPL", "price": 187.25, "volume": 1200, "timestamp": "2024-01-01T09:30:05+00:00", "event_id": "AAPL-1", "venue": "X"}',
     b'{bad', b'', None, b'{}', b'["AAPL", 1.0]', b'null', b'true',
@@ -32,7 +32,7 @@ def _parsed(spark):
     return {r.offset: r for r in got}
 
 
-def test_parse_contract(spark):
+def test_parse_rules(spark):
     t = _parsed(spark)
     assert (t[0].symbol, t[0].price, t[0].volume, t[0].timestamp, t[0].event_id) == (
         "AAPL", 187.25, 1200, "2024-01-01T09:30:05+00:00", "AAPL-1")
