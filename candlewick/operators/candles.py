@@ -214,7 +214,7 @@ def closed_candles(candle_rows: DataFrame, ticks: DataFrame, delay_seconds: int
     return candle_rows.where(F.col("window_end") <= bound)
 
 
-def session_candles(ticks: DataFrame, gap_seconds: int = 300, bucket_seconds: int = 3600,
+def session_candles(ticks: DataFrame, gap_seconds: int = 300, bucket_seconds: int = 600,
                     threshold: float = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Candles over activity sessions: per symbol, a tick joins the current
     session when it comes less than ``gap_seconds`` after the previous tick
