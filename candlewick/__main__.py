@@ -14,7 +14,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from candlewick.plans import jobs, streams, writers
-from candlewick.streaming.ingest import start_raw_ingest
+from candlewick.sources.streams import message_stream
+from candlewick.streaming.candles import candle_stream
+from candlewick.streaming.dedup import FirstArrivalConsumer
+from candlewick.streaming.ingest import start_raw_ingest, start_writer
 
 
 def _session(app: str) -> SparkSession:
@@ -53,11 +56,16 @@ def main(argv: list[str] | None = None) -> int:
         query.awaitTermination()
         return 0
     if args.job == "candles":
-        query = streams.candles_into(spark, args.data_dir, args.out, args.checkpoint)
-        return 0 if query.exception() is None else 1
+        frame = candle_stream(message_stream(spark, args.data_dir))
+        query = start_writer(frame, args.out, args.checkpoint, fmt="json", available_now=args.once)
+        query.awaitTermination()
+        return 0
     if args.job == "consume":
-        streams.consume_into(spark, args.data_dir, f"{args.out}/processed", f"{args.out}/not_ticks",
-                             args.checkpoint)
+        consumer = FirstArrivalConsumer(f"{args.out}/processed", f"{args.out}/not_ticks")
+        writer = (message_stream(spark, args.data_dir).writeStream.foreachBatch(consumer)
+                  .option("checkpointLocation", args.checkpoint))
+        writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime="10 seconds")
+        writer.start().awaitTermination()
         return 0
     job = getattr(jobs, args.job, None) or getattr(streams, args.job, None)
     if job is None:
