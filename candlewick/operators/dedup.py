@@ -48,10 +48,14 @@ def dedup_flags(messages: DataFrame) -> DataFrame:
     """Every distinct message flagged ``is_duplicate`` unless it is a first arrival.
 
     The kept set is joined back on (topic, partition, offset), a uniformly
-    spread key, never on the event id, whose null group may be huge.
+    spread key, never on the event id, whose null group may be huge. The kept
+    set grows with the data, so it is joined by a shuffled hash join rather
+    than broadcast on a size estimate; adaptive execution may still broadcast
+    it once its measured size is small.
     """
     msgs = distinct_messages(messages)
-    kept = first_arrivals(msgs).select("topic", "partition", "offset", F.lit(False).alias("_dup"))
+    kept = (first_arrivals(msgs).select("topic", "partition", "offset", F.lit(False).alias("_dup"))
+            .hint("shuffle_hash"))
     return (msgs.join(kept, ["topic", "partition", "offset"], "left")
             .withColumn("is_duplicate", F.coalesce(F.col("_dup"), F.lit(True)))
             .drop("_dup"))

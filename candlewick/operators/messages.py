@@ -53,11 +53,13 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     Columns: topic, partition, offset, timestamp, symbol, price, volume,
     source_timestamp, event_id. Copies of a message are equal in every column,
     so a plain ``distinct`` (a hash aggregate keyed by all columns) keeps one.
+    The rows are hash-partitioned on the message key first: the distinct
+    needs no further shuffle, and later joins on the message key reuse it.
     """
     return with_tick(messages).select(
         *MESSAGE_KEY, "timestamp",
         "symbol", "price", "volume", "source_timestamp", "event_id",
-    ).distinct()
+    ).repartition(*MESSAGE_KEY).distinct()
 
 
 def parsed_ticks(messages: DataFrame) -> DataFrame:
