@@ -24,7 +24,6 @@ from candlewick.functions.numeric import round_binary, with_python_float_text
 from candlewick.functions.payload import arrival_key, arrival_parts
 from candlewick.functions.timetext import iso_instant, window_label
 from candlewick.operators.messages import distinct_messages, usable_tick, with_event_time
-from candlewick.schemas import CANDLE_COLUMNS
 
 ALERT_THRESHOLD_PCT = 3.0
 SUM_TYPE = "decimal(38,6)"
@@ -128,11 +127,6 @@ def partials_output(partials: DataFrame) -> DataFrame:
     )
 
 
-def spread_pct(high: Column, low: Column) -> Column:
-    """((high - low) / low) x 100 rounded to 2 decimals; 0.0 when low <= 0."""
-    return F.when(low > 0, round_binary((high - low) / low * F.lit(100.0))).otherwise(F.lit(0.0))
-
-
 def finish_candles(partials: DataFrame, threshold: float = ALERT_THRESHOLD_PCT,
                    label: Column | None = None) -> DataFrame:
     """Final candle columns from partial candles.
