@@ -69,17 +69,21 @@ class FirstArrivalConsumer:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        msgs = distinct_messages(batch)
-        (msgs.where(_no_tick(msgs))
-         .select("partition", "offset", "topic", "timestamp")
-         .write.mode("overwrite").parquet(f"{self.side_dir}/batch_id={batch_id}"))
-        firsts = first_arrivals(msgs.where(~_no_tick(msgs)))
-        seen = self._processed_ids(spark, batch_id)
-        if seen is not None:
-            firsts = firsts.join(seen, firsts["event_id"].eqNullSafe(seen["_seen_id"]), "left_anti")
-        (firsts.select("partition", "offset", "symbol", "price", "volume",
-                       F.col("source_timestamp").alias("timestamp"), "event_id")
-         .write.mode("overwrite").parquet(f"{self.output_dir}/batch_id={batch_id}"))
+        # Parsed once for both outputs; a lost cached block is recomputed from the batch.
+        msgs = distinct_messages(batch).persist()
+        try:
+            (msgs.where(_no_tick(msgs))
+             .select("partition", "offset", "topic", "timestamp")
+             .write.mode("overwrite").parquet(f"{self.side_dir}/batch_id={batch_id}"))
+            firsts = first_arrivals(msgs.where(~_no_tick(msgs)))
+            seen = self._processed_ids(spark, batch_id)
+            if seen is not None:
+                firsts = firsts.join(seen, firsts["event_id"].eqNullSafe(seen["_seen_id"]), "left_anti")
+            (firsts.select("partition", "offset", "symbol", "price", "volume",
+                           F.col("source_timestamp").alias("timestamp"), "event_id")
+             .write.mode("overwrite").parquet(f"{self.output_dir}/batch_id={batch_id}"))
+        finally:
+            msgs.unpersist()
 
 
 def processed_table(spark, output_dir: str) -> DataFrame:
