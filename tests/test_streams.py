@@ -60,9 +60,10 @@ def test_late_data_over_micro_batches(spark, scratch_dir):
             specs.append((off, at(9, 40, i), "AAPL", ev, price, eid))
             off += 1
         _write(_msgs(spark, specs), f"{src}/drop={i}")
-    report = S.late_data_report(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/cp")
-    assert sum(r.dropped_late_rows for r in report.collect()) == 1
+    report = S.late_data_report(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/cp").collect()
+    assert [(r.batch, r.event_time) for r in report] == [(4, at(9, 30, 40).replace(tzinfo=None))]
     got = {r.window_start.minute: r for r in S.read_candles(spark, f"{scratch_dir}/out").collect()}
+    assert report[0].watermark == at(9, 31, 1).replace(tzinfo=None)
     assert got[30].tick_count == 5 and got[30].high == 103.0 and got[30].low == 1.0
     assert got[31].tick_count == 2 and 35 not in got
 
