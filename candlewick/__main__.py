@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from candlewick.plans import jobs, streams, writers
 from candlewick.sources.streams import message_stream
 from candlewick.streaming.candles import candle_stream
-from candlewick.streaming.dedup import FirstArrivalConsumer
+from candlewick.streaming.dedup import FirstArrivalConsumer, first_arrival_state, not_tick_messages
 from candlewick.streaming.ingest import start_raw_ingest, start_writer
 
 
@@ -62,11 +62,14 @@ def main(argv: list[str] | None = None) -> int:
         query.awaitTermination()
         return 0
     if args.job == "consume":
-        consumer = FirstArrivalConsumer(f"{args.out}/processed", f"{args.out}/not_ticks")
-        writer = (message_stream(spark, args.data_dir).writeStream.foreachBatch(consumer)
-                  .option("checkpointLocation", args.checkpoint))
+        side = start_writer(not_tick_messages(message_stream(spark, args.data_dir)), f"{args.out}/not_ticks",
+                            f"{args.checkpoint}/not_ticks", available_now=args.once)
+        writer = (first_arrival_state(message_stream(spark, args.data_dir)).writeStream
+                  .outputMode("update").foreachBatch(FirstArrivalConsumer(f"{args.out}/processed"))
+                  .option("checkpointLocation", f"{args.checkpoint}/first_arrivals"))
         writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime="10 seconds")
         writer.start().awaitTermination()
+        side.awaitTermination()
         return 0
     job = getattr(jobs, args.job, None) or getattr(streams, args.job, None)
     if job is None:

@@ -8,23 +8,20 @@ Three forms, by how much state they keep:
   passes them (``dropDuplicatesWithinWatermark``): bounded state, but a copy
   arriving after the watermark passed its original is kept again, and rows
   behind the watermark are dropped.
-* :class:`FirstArrivalConsumer` processes each id once with first-arrival
-  order inside every micro-batch. It runs as a ``foreachBatch`` handler:
-  within a batch the first arrival per id wins (as in the batch operator);
-  ids already processed by earlier batches are skipped by a null-safe anti
-  join against the processed table. Each batch's output is written to its
-  own ``batch_id=`` folder with overwrite, so a batch replayed after a
-  failure replaces its own output and progress is committed only after the
-  batch is written: at-least-once delivery with idempotent results.
+* :func:`first_arrival_state` with :class:`FirstArrivalConsumer` processes
+  each id once, first arrival first, also inside a micro-batch: an
+  update-mode aggregation keeps each id's earliest copy in the state store,
+  and the ``foreachBatch`` handler writes the ids first seen in the batch to
+  that batch's own ``batch_id=`` folder (overwritten on replay). Per batch the
+  work is proportional to the batch, not to the history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.utils import AnalysisException
 
-from candlewick.operators.dedup import first_arrivals
-from candlewick.operators.messages import distinct_messages, with_event_time, with_tick
+from candlewick.functions.payload import arrival_key
+from candlewick.operators.messages import with_event_time, with_tick
 
 PROCESSED_COLUMNS = ["partition", "offset", "symbol", "price", "volume", "timestamp", "event_id"]
 
@@ -49,41 +46,50 @@ def _no_tick(df: DataFrame):
             & F.col("source_timestamp").isNull() & F.col("event_id").isNull())
 
 
+def first_arrival_state(messages: DataFrame) -> DataFrame:
+    """Per event id (nulls as one id), the first-arriving message kept in
+    checkpointed state, with the batch time the id was first seen.
+
+    A streaming aggregation in update mode: ``min_by`` over the arrival key
+    keeps the earliest copy, the state store holds one entry per id, and each
+    micro-batch touches only the ids it contains. Partial aggregation runs
+    before the shuffle, so a key shared by many rows (the null id) is reduced
+    map-side. Messages that carry no tick are left out.
+    """
+    parsed = with_tick(messages)
+    ticks = parsed.where(~_no_tick(parsed))
+    arrival = arrival_key(F.col("timestamp"), F.col("partition"), F.col("offset"))
+    kept = F.struct("partition", "offset", "symbol", "price", "volume",
+                    F.col("source_timestamp").alias("timestamp"))
+    return (ticks.withColumn("_seen", F.current_timestamp())
+            .groupBy("event_id")
+            .agg(F.min_by(kept, arrival).alias("first"), F.min("_seen").alias("first_seen"))
+            .withColumn("batch_time", F.current_timestamp()))
+
+
 class FirstArrivalConsumer:
-    """``foreachBatch`` handler that processes each event id once.
+    """``foreachBatch`` handler over :func:`first_arrival_state` in update mode.
 
-    ``output_dir`` receives processed ticks (partition, offset and the five
-    parsed fields), ``side_dir`` the messages whose payload carried no tick.
+    Of the ids a micro-batch touched, those first seen in this batch are new:
+    their first arrival is written to ``output_dir/batch_id=<n>`` (overwritten
+    when a batch is replayed, so a replay after a failure writes the same rows
+    once). Progress is committed only after the handler returns.
     """
 
-    def __init__(self, output_dir: str, side_dir: str):
+    def __init__(self, output_dir: str):
         self.output_dir = output_dir.rstrip("/")
-        self.side_dir = side_dir.rstrip("/")
-
-    def _processed_ids(self, spark, batch_id: int) -> DataFrame | None:
-        try:
-            done = spark.read.parquet(self.output_dir)
-        except AnalysisException:
-            return None
-        return done.where(F.col("batch_id") < batch_id).select(F.col("event_id").alias("_seen_id"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Parsed once for both outputs; a lost cached block is recomputed from the batch.
-        msgs = distinct_messages(batch).persist()
-        try:
-            (msgs.where(_no_tick(msgs))
-             .select("partition", "offset", "topic", "timestamp")
-             .write.mode("overwrite").parquet(f"{self.side_dir}/batch_id={batch_id}"))
-            firsts = first_arrivals(msgs.where(~_no_tick(msgs)))
-            seen = self._processed_ids(spark, batch_id)
-            if seen is not None:
-                firsts = firsts.join(seen, firsts["event_id"].eqNullSafe(seen["_seen_id"]), "left_anti")
-            (firsts.select("partition", "offset", "symbol", "price", "volume",
-                           F.col("source_timestamp").alias("timestamp"), "event_id")
-             .write.mode("overwrite").parquet(f"{self.output_dir}/batch_id={batch_id}"))
-        finally:
-            msgs.unpersist()
+        new = batch.where(F.col("first_seen") == F.col("batch_time"))
+        (new.select("first.partition", "first.offset", "first.symbol", "first.price", "first.volume",
+                    "first.timestamp", "event_id")
+         .write.mode("overwrite").parquet(f"{self.output_dir}/batch_id={batch_id}"))
+
+
+def not_tick_messages(messages: DataFrame) -> DataFrame:
+    """Messages whose payload carried no tick, for the side output."""
+    parsed = with_tick(messages)
+    return parsed.where(_no_tick(parsed)).select("partition", "offset", "topic", "timestamp")
 
 
 def processed_table(spark, output_dir: str) -> DataFrame:
