@@ -9,6 +9,8 @@ checks (uniqueness, row count) see one micro-batch, not the whole table.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, functions as F
 
 from candlewick.operators.messages import raw_rows
@@ -24,7 +26,9 @@ class GatedIngest:
         self.allowed_symbols = allowed_symbols
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = raw_rows(batch, ingestion=F.current_timestamp()).cache()
+        # One fixed landing time per batch, so recomputing a lost block cannot change it.
+        landed_at = datetime.now(timezone.utc)
+        rows = raw_rows(batch, ingestion=F.lit(landed_at)).cache()
         try:
             summary = summarize(check_results(rows, self.allowed_symbols)).withColumn(
                 "batch_id", F.lit(batch_id).cast("long"))

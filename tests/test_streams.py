@@ -103,3 +103,27 @@ def test_envelope_schema_is_declared(spark):
     assert [f.name for f in ENVELOPE.fields] == [
         "key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
 
+
+
+def test_gated_ingest_writes_passing_batches_and_stops_on_failure(spark, scratch_dir):
+    from candlewick.sources.streams import message_stream
+    from candlewick.streaming.quality import GatedIngest
+
+    good = [(i, at(9, 30, i), "AAPL", at(9, 30, i), 100.0 + i, f"AAPL-{i}") for i in range(5)]
+    bad = [(10, at(9, 31), "AAPL", at(9, 31), 0.5, "AAPL-10")]  # made-up price below the range
+    _write(_msgs(spark, good), f"{scratch_dir}/src/drop=1")
+    _write(_msgs(spark, bad), f"{scratch_dir}/src/drop=2")
+    allowed = spark.createDataFrame([("AAPL",)], "symbol string")
+    handler = GatedIngest(f"{scratch_dir}/raw", f"{scratch_dir}/summaries", allowed)
+    query = (message_stream(spark, f"{scratch_dir}/src", None, 1).writeStream.foreachBatch(handler)
+             .option("checkpointLocation", f"{scratch_dir}/cp").trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+        stopped = False
+    except Exception as exc:
+        stopped = "quality gate failed" in str(exc)
+    assert stopped
+    assert spark.read.parquet(f"{scratch_dir}/raw").count() == 5
+    summaries = spark.read.parquet(f"{scratch_dir}/summaries").orderBy("batch_id").collect()
+    assert [s.overall_pass for s in summaries] == [True, False]
+    assert summaries[1].failed_checks == ["expect_column_values_to_be_between"]
