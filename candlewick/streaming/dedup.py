@@ -5,9 +5,10 @@ Three forms, by how much state they keep:
 * :func:`dedup_stream` keeps every seen id in the state store for the whole
   stream (``dropDuplicates``): exact, state grows with distinct ids.
 * :func:`dedup_watermark_stream` forgets ids once the event-time watermark
-  passes them (``dropDuplicatesWithinWatermark``): bounded state, but a copy
-  arriving after the watermark passed its original is kept again, and rows
-  behind the watermark are dropped.
+  passes them (``dropDuplicatesWithinWatermark``): bounded state. A
+  redelivered copy carries its original's event time, so once its state is
+  gone the copy is behind the watermark and dropped as late; every row behind
+  the watermark is dropped, duplicate or not.
 * :func:`first_arrival_state` with :class:`FirstArrivalConsumer` processes
   each id once, first arrival first, also inside a micro-batch: an
   update-mode aggregation keeps each id's earliest copy in the state store,

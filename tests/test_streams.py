@@ -127,3 +127,40 @@ def test_gated_ingest_writes_passing_batches_and_stops_on_failure(spark, scratch
     summaries = spark.read.parquet(f"{scratch_dir}/summaries").orderBy("batch_id").collect()
     assert [s.overall_pass for s in summaries] == [True, False]
     assert summaries[1].failed_checks == ["expect_column_values_to_be_between"]
+
+
+def test_publish_stream_restart_publishes_nothing_twice(spark, scratch_dir):
+    from datetime import datetime, timezone
+
+    from candlewick.schemas import TRADE_PRINT
+
+    def prints(rows):
+        return spark.createDataFrame(
+            [(pid, "AAPL", datetime(2026, 3, 9, 0, 0, pid, tzinfo=timezone.utc), 1.0 + pid, 100, "V01", [])
+             for pid in rows], TRADE_PRINT)
+
+    _write(prints([1, 2, 3]), f"{scratch_dir}/src/drop=1")
+    S.publish_into(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/cp", None)
+    S.publish_into(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/cp", None)
+    _write(prints([3, 4]), f"{scratch_dir}/src/drop=2")
+    S.publish_into(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/cp", None)
+    got = sorted(r.print_id for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    assert got == [1, 2, 3, 4]
+
+
+def test_watermark_dedup_forgets_old_ids(spark, scratch_dir):
+    from candlewick.sources.streams import message_stream
+    from candlewick.streaming.dedup import dedup_watermark_stream
+    from candlewick.streaming.ingest import start_writer
+
+    batches = [[(0, at(9, 30, 0), "AAPL", at(9, 30, 0), 1.0, "a"), (1, at(9, 30, 1), "AAPL", at(9, 30, 0), 1.0, "a")],
+               [(2, at(9, 40), "AAPL", at(9, 40), 2.0, "b")],
+               [(3, at(9, 41), "AAPL", at(9, 40, 5), 3.0, "b"), (4, at(9, 41), "AAPL", at(9, 50), 4.0, "c")],
+               [(5, at(9, 51), "AAPL", at(9, 40), 5.0, "b")]]
+    for i, b in enumerate(batches):
+        _write(_msgs(spark, b), f"{scratch_dir}/src/drop={i}")
+    frame = dedup_watermark_stream(message_stream(spark, f"{scratch_dir}/src", None, 1))
+    start_writer(frame, f"{scratch_dir}/out", f"{scratch_dir}/cp", available_now=True).awaitTermination()
+    got = sorted((r.event_id, r.offset) for r in spark.read.parquet(f"{scratch_dir}/out").collect())
+    # "a" once; "b" once; its copy at offset 5 arrives behind the watermark and is dropped as late.
+    assert got == [("a", 0), ("b", 2), ("c", 4)] or got == [("a", 1), ("b", 2), ("c", 4)]
