@@ -23,7 +23,7 @@ from candlewick.functions.metrics import observe_counts
 from candlewick.functions.numeric import round_binary, with_python_float_text
 from candlewick.functions.payload import arrival_key, arrival_parts
 from candlewick.functions.timetext import iso_instant, window_label
-from candlewick.operators.messages import distinct_messages, usable_tick, with_event_time
+from candlewick.operators.messages import usable_tick, with_event_time, with_tick
 
 ALERT_THRESHOLD_PCT = 3.0
 SUM_TYPE = "decimal(38,6)"
@@ -48,11 +48,16 @@ def ticks_from_raw(raw: DataFrame) -> DataFrame:
 
     A tick is usable when symbol and volume are present, the price is finite
     and source_timestamp is a readable ISO-8601 instant. Arrival order is
-    (ingestion_timestamp, kafka_partition, kafka_offset).
+    (ingestion_timestamp, kafka_partition, kafka_offset). The event time is
+    read before the per-message shuffle, so the shuffle carries an 8-byte
+    timestamp instead of the text; the earliest copy of a message still
+    decides whether it is usable.
     """
-    msgs = observe_counts(
-        raw_messages(raw).withColumn("event_time", iso_instant(F.col("source_timestamp"))),
+    timed = observe_counts(
+        raw.select("symbol", "price", "volume", "kafka_partition", "kafka_offset", "ingestion_timestamp",
+                   iso_instant(F.col("source_timestamp")).alias("event_time")),
         "raw_event_time", unreadable_times=F.col("event_time").isNull())
+    msgs = raw_messages(timed)
     usable = usable_tick(F.col("symbol"), F.col("price"), F.col("volume")) & F.col("event_time").isNotNull()
     return msgs.where(usable).select(
         "symbol", "price", "volume", "event_time",
@@ -67,14 +72,20 @@ def ticks_from_messages(messages: DataFrame, broker_time_only: bool = False,
 
     Event time is the payload's instant with the broker time as fallback, or
     the broker time alone when ``broker_time_only``. Arrival order is
-    (timestamp, partition, offset).
+    (timestamp, partition, offset). Copies of a message are equal in every
+    column, so parsing, event time and the usable filter all run before the
+    shuffle that keeps one copy per message; only usable ticks' narrow columns
+    are shuffled.
     """
-    msgs = distinct_messages(messages)
+    parsed = with_tick(messages)
     if broker_time_only:
-        msgs = msgs.withColumn("event_time", F.col("timestamp"))
+        timed = parsed.withColumn("event_time", F.col("timestamp"))
     else:
-        msgs = with_event_time(msgs)
-    return msgs.where(usable_tick(F.col("symbol"), F.col("price"), F.col("volume"))).select(
+        timed = with_event_time(parsed)
+    usable = timed.where(usable_tick(F.col("symbol"), F.col("price"), F.col("volume")))
+    once = (usable.select("topic", "partition", "offset", "timestamp", "symbol", "price", "volume", "event_time")
+            .repartition("topic", "partition", "offset").distinct())
+    return once.select(
         "symbol", "price", "volume", "event_time",
         arrival_key(F.col("timestamp"), F.col("partition"), F.col("offset")).alias("arrival"),
         "partition", "offset", *(["timestamp"] if keep_broker_time else []),
