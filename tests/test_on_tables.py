@@ -195,3 +195,22 @@ def test_encode_law_on_table(spark, data_root, scale):
         sym, price, vol, ts, eid = parse_payload(e.value)
         back[(sym, None if price is None or math.isnan(price) else price, vol, ts, eid)] += 1
     assert back == expect
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_open_close_orders_on_table(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    groups = defaultdict(list)
+    for m in _messages(d):
+        sym, price, vol, ts, _ = parse_payload(m["value"])
+        if usable(sym, price, vol):
+            ev = iso_instant(ts) or naive_utc(m["timestamp"])
+            arrival = (naive_utc(m["timestamp"]), m["partition"], m["offset"])
+            groups[(sym, ev.replace(second=0, microsecond=0))].append((arrival, ev, price))
+    by_arrival = {k: (min(v)[2], max(v)[2]) for k, v in groups.items()}
+    by_event = {k: (min(v, key=lambda t: (t[1], t[0]))[2], max(v, key=lambda t: (t[1], t[0]))[2])
+                for k, v in groups.items()}
+    got = {(r.symbol, r.window_start): (r.open, r.close) for r in jobs.message_candles(spark, d).collect()}
+    assert got == by_arrival
+    got = {(r.symbol, r.window_start): (r.open, r.close) for r in jobs.event_order_candles(spark, d).collect()}
+    assert got == by_event
