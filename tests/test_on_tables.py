@@ -214,3 +214,31 @@ def test_open_close_orders_on_table(spark, data_root, scale):
     assert got == by_arrival
     got = {(r.symbol, r.window_start): (r.open, r.close) for r in jobs.event_order_candles(spark, d).collect()}
     assert got == by_event
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_session_candles_on_table(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    first = {}
+    for r in sorted(_raw(d), key=lambda r: r["ingestion_timestamp"]):
+        first.setdefault((r["kafka_partition"], r["kafka_offset"]), r)
+    per_symbol = defaultdict(list)
+    for (part, off), r in first.items():
+        ev = iso_instant(r["source_timestamp"])
+        if usable(r["symbol"], r["price"], r["volume"]) and ev is not None:
+            per_symbol[r["symbol"]].append((ev, (naive_utc(r["ingestion_timestamp"]), part, off), r["price"], r["volume"]))
+    expect = {}
+    for sym, ticks in per_symbol.items():
+        ticks.sort(key=lambda t: t[0])
+        session = [ticks[0]]
+        for t in ticks[1:] + [None]:
+            if t is not None and t[0] - session[-1][0] < timedelta(minutes=5):
+                session.append(t)
+                continue
+            order = sorted(session, key=lambda x: x[1])
+            expect[(sym, session[0][0])] = (session[-1][0] + timedelta(minutes=5), order[0][2], order[-1][2],
+                                            len(session), sum(x[3] for x in session))
+            session = [t] if t is not None else []
+    got = {(r.symbol, r.window_start): (r.window_end, r.open, r.close, r.tick_count, r.volume)
+           for r in jobs.session_candles(spark, d).collect()}
+    assert got == expect
