@@ -242,3 +242,23 @@ def test_session_candles_on_table(spark, data_root, scale):
     got = {(r.symbol, r.window_start): (r.window_end, r.open, r.close, r.tick_count, r.volume)
            for r in jobs.session_candles(spark, d).collect()}
     assert got == expect
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_quarantine_on_table(spark, data_root, scale):
+    d = os.path.join(data_root, scale)
+    listed = set(pq.read_table(os.path.join(d, "instruments.parquet")).column("symbol").to_pylist())
+    expect = Counter()
+    for r in _raw(d):
+        price, vol, sym = r["price"], r["volume"], r["symbol"]
+        present = price is not None and not math.isnan(price)
+        reasons = [name for name, bad in [
+            ("symbol_null", sym is None), ("price_null", not present), ("volume_null", vol is None),
+            ("event_id_null", r["event_id"] is None),
+            ("price_range", present and not 1.0 <= price <= 10000.0),
+            ("volume_range", vol is not None and not 0 <= vol <= 1000000),
+            ("symbol_unknown", sym is not None and sym not in listed)] if bad]
+        expect[(r["kafka_partition"], r["kafka_offset"], naive_utc(r["ingestion_timestamp"]), tuple(reasons))] += 1
+    got = Counter((r.kafka_partition, r.kafka_offset, r.ingestion_timestamp, tuple(r.reasons))
+                  for r in jobs.quarantine_split(spark, d).collect())
+    assert got == expect
