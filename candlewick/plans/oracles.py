@@ -29,4 +29,5 @@ def oracle_statements() -> dict[str, str]:
         "raw_offset_replays": _sql("raw_offset_replays.sql"),
         "ingest_latency": _sql("ingest_latency.sql"),
         "ticks_shape": _sql("ticks_shape.sql"),
+        "quality_check_results": _sql("quality_check_results.sql"),
     }
