@@ -19,6 +19,19 @@ def raw_candles_sql(window_us: int) -> str:
     return _sql("raw_candles.sql").replace("{window_us}", str(window_us))
 
 
+def quality_summary_sql() -> str:
+    """One summary row over the suite's results."""
+    return (
+        "WITH results AS (" + _sql("quality_check_results.sql") + ")\n"
+        "SELECT count(*) AS total_checks, count(*) FILTER (WHERE success) AS passed,\n"
+        "       count(*) FILTER (WHERE NOT success) AS failed,\n"
+        "       round(count(*) FILTER (WHERE success) * 100.0 / count(*), 1) AS success_rate,\n"
+        "       count(*) FILTER (WHERE NOT success) = 0 AS overall_pass,\n"
+        "       coalesce(list(expectation_type ORDER BY position) FILTER (WHERE NOT success), []) AS failed_checks\n"
+        "FROM results"
+    )
+
+
 def oracle_statements() -> dict[str, str]:
     return {
         "minute_candles": raw_candles_sql(MICROS["minute"]),
@@ -30,4 +43,7 @@ def oracle_statements() -> dict[str, str]:
         "ingest_latency": _sql("ingest_latency.sql"),
         "ticks_shape": _sql("ticks_shape.sql"),
         "quality_check_results": _sql("quality_check_results.sql"),
+        "quality_summary": quality_summary_sql(),
+        "raw_inspect": _sql("raw_preview.sql"),
+        "quarantine_split": _sql("quarantine_reasons.sql"),
     }
