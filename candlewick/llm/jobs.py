@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from candlewick.llm.mixing import plan_mix
 from candlewick.llm.repeats import remove_repeats
+from candlewick.llm.shards import even_tree, place_rows, shard_of, with_new_region
 from candlewick.llm.url_filter import JUNK_HOST_WORDS, address_rule, host_word_rule, judge_urls
 
 
@@ -35,3 +37,21 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the allow and block list lets each page's URL through, and by which rule."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url")
     return judge_urls(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that has one and a half times the corpus's words."""
+    return (plan_mix(_table(spark, data_dir, "documents"), weights=(3, 1, 2), share=1.5, most=2.0)
+            .select("doc_id", "mix.size", "mix.source_size", "mix.target",
+                    (F.col("mix.size") * F.col("mix.copies")).alias("taken")))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard and slot of each document among eight shards, and its shard if a ninth is added."""
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    tree = even_tree(regions=2, racks=2, shards=2)
+    sizes = _table(spark, data_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    return place_rows(sizes, tree).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "place.shard", "place.slot",
+        shard_of(F.col("doc_id"), with_new_region(tree)).alias("grown_shard"))
