@@ -5,10 +5,11 @@ Each job takes (spark, data_dir), runs over the whole of its table and returns i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from candlewick.llm.mixing import plan_mix
 from candlewick.llm.repeats import remove_repeats
+from candlewick.llm.secret_scan import LIVE, scan_secrets
 from candlewick.llm.shards import even_tree, place_rows, shard_of, with_new_region
 from candlewick.llm.url_filter import JUNK_HOST_WORDS, address_rule, host_word_rule, judge_urls
 
@@ -55,3 +56,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_rows(sizes, tree).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "place.shard", "place.slot",
         shard_of(F.col("doc_id"), with_new_region(tree)).alias("grown_shard"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds credentials, and how many of them look live or are copied examples."""
+    def listed(keep) -> Column:
+        return F.array_join(F.transform(F.filter("secrets", keep), lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+
+    return scan_secrets(_table(spark, data_dir, "documents")).select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(listed(lambda s: s["kind"] != LIVE), 256).alias("base_sha256"),
+        listed(lambda s: F.lit(True)).alias("spans"), count(LIVE).alias("n_live"),
+        F.array_max(F.transform("secrets", lambda s: s["owners"])).alias("most_owners"))
