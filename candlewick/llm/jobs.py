@@ -5,13 +5,17 @@ Each job takes (spark, data_dir), runs over the whole of its table and returns i
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from candlewick.llm.mixing import plan_mix
 from candlewick.llm.repeats import remove_repeats
 from candlewick.llm.secret_scan import LIVE, scan_secrets
 from candlewick.llm.shards import even_tree, place_rows, shard_of, with_new_region
+from candlewick.llm.token_files import read_token_files, write_token_files
 from candlewick.llm.url_filter import JUNK_HOST_WORDS, address_rule, host_word_rule, judge_urls
+from candlewick.plans.workspace import new_run_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -71,3 +75,15 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(lambda s: s["kind"] != LIVE), 256).alias("base_sha256"),
         listed(lambda s: F.lit(True)).alias("spans"), count(LIVE).alias("n_live"),
         F.array_max(F.transform("secrets", lambda s: s["owners"])).alias("most_owners"))
+
+
+TOKENIZER, END_ID = "byte_bpe_50k.json", 2
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to binary files, and tell from these where each document
+    lies and what it holds. The tokenizer comes from the folder that TOKENIZER_DIR names."""
+    parts = write_token_files(_table(spark, data_dir, "documents"), new_run_dir(spark, "token-files"),
+                              os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
+    return read_token_files(parts).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
