@@ -9,6 +9,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from candlewick.llm.decontamination import find_copies
 from candlewick.llm.mixing import plan_mix
 from candlewick.llm.repeats import remove_repeats
 from candlewick.llm.secret_scan import LIVE, scan_secrets
@@ -87,3 +88,9 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
                               os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_ID)
     return read_token_files(parts).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that hold a benchmark item, exactly or edited, and the passage that does."""
+    return (find_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+            .select("doc_id", "item_id", "similarity", "passage"))
