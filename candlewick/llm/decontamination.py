@@ -151,5 +151,5 @@ def find_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.5) -> D
 def without_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold no copy of an item (see ``find_copies``)."""
     copies = stored(find_copies(docs, items, similarity).select(F.struct("doc_id", "text_key").alias("copy")).distinct(), "copies")
-    return join_small(docs, copies, docs["doc_id"].eqNullSafe(F.col("copy.doc_id"))
-                      & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("copy.text_key")), "left_anti")
+    return join_small(docs, copies, docs["doc_id"].eqNullSafe(copies["copy"]["doc_id"])
+                      & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == copies["copy"]["text_key"]), "left_anti")
