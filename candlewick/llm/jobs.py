@@ -11,10 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from candlewick.llm.decontamination import find_copies
 from candlewick.llm.mixing import plan_mix
+from candlewick.llm.near_duplicates import near_duplicates
 from candlewick.llm.repeats import remove_repeats
 from candlewick.llm.secret_scan import LIVE, scan_secrets
 from candlewick.llm.shards import even_tree, place_rows, shard_of, with_new_region
 from candlewick.llm.token_files import read_token_files, write_token_files
+from candlewick.llm.toxicity import Link, score_toxicity, train_chain
 from candlewick.llm.url_filter import JUNK_HOST_WORDS, address_rule, host_word_rule, judge_urls
 from candlewick.plans.workspace import new_run_dir
 
@@ -94,3 +96,24 @@ def benchmark_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that hold a benchmark item, exactly or edited, and the passage that does."""
     return (find_copies(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
             .select("doc_id", "item_id", "similarity", "passage"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of equal and nearly equal texts that each document belongs to."""
+    return near_duplicates(_table(spark, data_dir, "documents"), similarity=0.8).select("doc_id", "class_id", "class_size")
+
+
+# The chain goes from how careless a text is to how toxic it is.
+TOXICITY_CHAIN = ("junk", "toxic")
+
+
+def toxicity_models(spark: SparkSession, docs: DataFrame, data_dir: str) -> list[Link]:
+    """The chain trained on those of ``docs`` that have labels."""
+    labels = _table(spark, data_dir, "labels").select("doc_id", (1 - F.col("quality")).alias("junk"), "toxic")
+    return train_chain(docs.select("doc_id", "text").join(labels, "doc_id"), TOXICITY_CHAIN)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether it counts as such."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return score_toxicity(docs, toxicity_models(spark, docs, data_dir)).select("doc_id", "scores.p_junk", "scores.p_toxic", "scores.toxic")

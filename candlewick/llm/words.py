@@ -18,19 +18,35 @@ def scramble(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ hashes >> np.uint64(29)
 
 
-def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A 64-bit hash for each word of the text in lower case, and where it begins and ends in the
-    UTF-8 bytes of the lower-case text."""
+def _letters(text: str | None) -> tuple[np.ndarray, ...]:
+    """Where words begin and end in the lower-case bytes, their bytes weighted by place, the places, and
+    where each word starts among these."""
     data = np.frombuffer((text or "").lower().encode(), np.uint8)
     inside = _IN_WORD[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     begins, ends = edges[::2], edges[1::2]
-    if not len(begins):
-        return np.empty(0, np.uint64), begins, ends
-    letters, sizes = data[inside].astype(np.uint64), ends - begins
+    sizes = ends - begins
     at = np.cumsum(sizes) - sizes
-    place = (np.arange(len(letters)) - np.repeat(at, sizes)) & 255
-    return scramble(np.add.reduceat((letters + np.uint64(1)) * _PLACES[place], at)), begins, ends
+    place = np.arange(sizes.sum()) - np.repeat(at, sizes)
+    return begins, ends, (data[inside].astype(np.uint64) + np.uint64(1)) * _PLACES[place & 255], place, at
+
+
+def word_hashes(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word of the text in lower case, and where it begins and ends in the
+    UTF-8 bytes of the lower-case text."""
+    begins, ends, weighted, _, at = _letters(text)
+    return scramble(np.add.reduceat(weighted, at)) if len(at) else np.empty(0, np.uint64), begins, ends
+
+
+def term_numbers(text: str | None, beginnings: tuple[int, ...], terms: int) -> np.ndarray:
+    """Numbers below ``terms``, hashed from the distinct words of a text and from their first so many
+    bytes, in ascending order."""
+    _, _, weighted, place, at = _letters(text)
+    if not len(at):
+        return np.empty(0, np.int64)
+    parts = [np.add.reduceat(weighted, at)]
+    parts += [np.add.reduceat(np.where(place < n, weighted, np.uint64(0)), at) + np.uint64(n) for n in beginnings]
+    return np.unique((scramble(np.concatenate(parts)) % np.uint64(terms)).astype(np.int64))
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:
