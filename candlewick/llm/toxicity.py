@@ -100,7 +100,7 @@ def train_chain(labelled: DataFrame, categories: Sequence[str]) -> list[Link]:
     rows = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
             .select(F.xxhash64(F.lit("order"), "doc_id", "text").alias("order"), numbers("text").alias("terms"), *categories)
             .toPandas().sort_values("order", kind="stable"))
-    terms, fold = [np.asarray(t) for t in rows["terms"]], np.arange(len(rows)) % FOLDS
+    terms, fold = [np.asarray(t, np.int64) for t in rows["terms"]], np.arange(len(rows)) % FOLDS
     earlier, chain = np.zeros((len(rows), 0)), []
     for category in categories:
         labels, probability = rows[category].to_numpy(), np.zeros(len(rows))
