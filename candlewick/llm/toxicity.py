@@ -19,7 +19,7 @@ from candlewick.llm.words import term_numbers
 
 FOLDS = 3
 # About so many labelled rows are used at most, chosen by a hash of doc_id. They fit in the driver.
-MAX_ROWS = 8_000
+MAX_ROWS = 4_000
 TERMS = 1 << 20
 # Insults are often compounds or inflected, so the first bytes of words count as terms too.
 BEGINNINGS = (4, 6, 8)
@@ -47,7 +47,7 @@ class Link:
 def fit_link(category: str, terms: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> Link:
     """Logistic regression with a squared penalty, by accelerated gradient steps, over the terms whose
     share among the labelled rows differs most from chance."""
-    flat = np.concatenate([np.empty(0, np.int64), *terms])
+    flat = np.concatenate([np.empty(0, np.int32), *terms])
     row = np.repeat(np.arange(len(terms)), np.array([len(t) for t in terms], np.int64))
     rate = labels.mean() if len(labels) else 0.0
     seen, hits = np.bincount(flat, minlength=TERMS), np.bincount(flat, labels[row], TERMS)
@@ -91,16 +91,20 @@ def _terms(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: term_numbers(text, BEGINNINGS, TERMS))
 
 
+def _packed_terms(texts: pd.Series) -> pd.Series:
+    return _terms(texts).map(lambda terms: terms.astype(np.int32).tobytes())
+
+
 def train_chain(labelled: DataFrame, categories: Sequence[str]) -> list[Link]:
     """Train on ``labelled``: doc_id, text and a column of 0 or 1 for each of ``categories``, in the
     order of the chain. Rows with a null label are left out, and a null text is empty."""
     known = labelled.select("doc_id", "text", *[F.col(c).cast("double").alias(c) for c in categories]).dropna(subset=[*categories])
     share = min(1.0, MAX_ROWS / max(1, known.count()))
-    numbers = F.pandas_udf(_terms, "array<long>")
+    numbers = F.pandas_udf(_packed_terms, "binary")
     rows = (known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
             .select(F.xxhash64(F.lit("order"), "doc_id", "text").alias("order"), numbers("text").alias("terms"), *categories)
             .toPandas().sort_values("order", kind="stable"))
-    terms, fold = [np.asarray(t, np.int64) for t in rows["terms"]], np.arange(len(rows)) % FOLDS
+    terms, fold = [np.frombuffer(t, np.int32) for t in rows["terms"]], np.arange(len(rows)) % FOLDS
     earlier, chain = np.zeros((len(rows), 0)), []
     for category in categories:
         labels, probability = rows[category].to_numpy(), np.zeros(len(rows))
