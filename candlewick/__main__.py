@@ -41,30 +41,32 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(f"candlewick-{args.job}")
 
     if args.job == "inspect":
-        raw = jobs.tables.raw_ticks(spark, args.data_dir)
+        raw = jobs.tables.as_stored(spark, args.data_dir, "raw_ticks")
         print(f"rows: {jobs.raw_row_count(spark, args.data_dir).first().row_count}")
         raw.printSchema()
         jobs.raw_inspect(spark, args.data_dir).show(10, truncate=False)
         return 0
     if args.job == "gate":
         summary = jobs.quality_summary(spark, args.data_dir)
-        summary.show(truncate=False)
-        return jobs.run_gate(spark, args.data_dir)
+        row = summary.first()
+        print(row)
+        return 0 if row.overall_pass else 1
     if args.job == "gated-candles":
         return writers.write_gated_candles(spark, args.data_dir, args.out)
     if args.job == "ingest":
-        query = start_raw_ingest(spark, args.data_dir, args.out, args.checkpoint, available_now=args.once)
+        query = start_raw_ingest(spark, args.data_dir, args.out, args.checkpoint, available_now=args.once,
+                                 file_glob=None)
         query.awaitTermination()
         return 0
     if args.job == "candles":
-        frame = candle_stream(message_stream(spark, args.data_dir))
+        frame = candle_stream(message_stream(spark, args.data_dir, None))
         query = start_writer(frame, args.out, args.checkpoint, fmt="json", available_now=args.once)
         query.awaitTermination()
         return 0
     if args.job == "consume":
-        side = start_writer(not_tick_messages(message_stream(spark, args.data_dir)), f"{args.out}/not_ticks",
+        side = start_writer(not_tick_messages(message_stream(spark, args.data_dir, None)), f"{args.out}/not_ticks",
                             f"{args.checkpoint}/not_ticks", available_now=args.once)
-        writer = (first_arrival_state(message_stream(spark, args.data_dir)).writeStream
+        writer = (first_arrival_state(message_stream(spark, args.data_dir, None)).writeStream
                   .outputMode("update").foreachBatch(FirstArrivalConsumer(f"{args.out}/processed"))
                   .option("checkpointLocation", f"{args.checkpoint}/first_arrivals"))
         writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime="10 seconds")
@@ -79,6 +81,10 @@ def main(argv: list[str] | None = None) -> int:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
+    if args.job in ("raw_quality_gate", "message_quality_gate"):
+        return 0 if result.first().overall_pass else 1
+    if args.job == "gated_minute_candles":
+        return jobs.run_gate(spark, args.data_dir)
     return 0
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, functions as F
 
 ISO_INSTANT_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_SECOND = 1_000_000
@@ -36,7 +36,7 @@ def iso_instant(text: Column) -> Column:
     frac = F.when(has_frac, text.substr(F.lit(21), n - F.lit(20) - zone_len)).otherwise(F.lit(""))
     seconds = F.concat(
         F.substring(text, 18, 2), F.lit("."), F.rpad(frac, 6, "0")
-    ).cast("decimal(8,6)")
+    ).try_cast("decimal(8,6)")
     local = F.try_make_timestamp(
         F.substring(text, 1, 4).cast("int"),
         F.substring(text, 6, 2).cast("int"),

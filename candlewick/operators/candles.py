@@ -27,6 +27,8 @@ from candlewick.operators.messages import usable_tick, with_event_time, with_tic
 
 ALERT_THRESHOLD_PCT = 3.0
 SUM_TYPE = "decimal(38,6)"
+# Prices from here on do not fit in exact sums and are added as doubles.
+LARGE_PRICE = 1e20
 
 
 def raw_messages(raw: DataFrame) -> DataFrame:
@@ -101,7 +103,8 @@ def _partial_aggregates(order: Column, time_order: Column | None = None) -> list
         F.max_by("price", first_by).alias("close"),
         F.sum(F.col("volume").cast("long")).alias("volume"),
         F.count(F.lit(1)).alias("tick_count"),
-        F.sum(F.col("price").cast(SUM_TYPE)).alias("sum_price"),
+        F.coalesce(F.sum(F.when(F.col("price") < LARGE_PRICE, F.col("price")).cast(SUM_TYPE)), F.lit(0)).cast(SUM_TYPE).alias("sum_price"),
+        F.coalesce(F.sum(F.when(F.col("price") >= LARGE_PRICE, F.col("price"))), F.lit(0.0)).alias("sum_large"),
         F.min(order).alias("first_key"),
         F.max(order).alias("last_key"),
     ]
@@ -121,18 +124,19 @@ def candle_partials(ticks: DataFrame, duration: str = "1 minute",
         ticks.groupBy("symbol", F.window("event_time", duration).alias("w"))
         .agg(*_partial_aggregates(F.col("arrival"), time_order))
         .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "open", "high", "low", "close", "volume", "tick_count", "sum_price",
+                "open", "high", "low", "close", "volume", "tick_count", "sum_price", "sum_large",
                 "first_key", "last_key")
     )
 
 
 def partials_output(partials: DataFrame) -> DataFrame:
-    """Partial candles with their arrival keys unpacked into lineage columns."""
+    """Partial candles with their arrival keys unpacked into lineage columns. sum_price is null where a
+    price is too large for an exact sum."""
     f_ing, f_part, f_off = arrival_parts(F.col("first_key"))
     l_ing, l_part, l_off = arrival_parts(F.col("last_key"))
     return partials.select(
         "symbol", "window_start", "window_end", "open", "high", "low", "close",
-        "volume", "tick_count", "sum_price",
+        "volume", "tick_count", F.when(F.col("sum_large") == 0, F.col("sum_price")).alias("sum_price"),
         f_ing.alias("first_ingestion"), f_part.alias("first_partition"), f_off.alias("first_offset"),
         l_ing.alias("last_ingestion"), l_part.alias("last_partition"), l_off.alias("last_offset"),
     )
@@ -150,7 +154,7 @@ def finish_candles(partials: DataFrame, threshold: float = ALERT_THRESHOLD_PCT,
     raw_values = partials.select(
         "*",
         label.alias("window"),
-        (F.col("sum_price").cast("double") / F.col("tick_count")).alias("_mean"),
+        ((F.col("sum_price").cast("double") + F.col("sum_large")) / F.col("tick_count")).alias("_mean"),
         F.when(F.col("low") > 0, (F.col("high") - F.col("low")) / F.col("low") * F.lit(100.0)).alias("_spread"),
     )
     spread = F.coalesce(round_binary(F.col("_spread")), F.lit(0.0))
@@ -172,6 +176,8 @@ def with_partial_keys(partials: DataFrame) -> DataFrame:
     if "first_key" in partials.columns:
         return partials
     return partials.withColumn(
+        "sum_large", F.when(F.col("sum_price").isNull(), F.lit(float("nan"))).otherwise(0.0)
+    ).withColumn(
         "first_key", arrival_key(F.col("first_ingestion"), F.col("first_partition"), F.col("first_offset"))
     ).withColumn(
         "last_key", arrival_key(F.col("last_ingestion"), F.col("last_partition"), F.col("last_offset"))
@@ -193,11 +199,12 @@ def rollup_partials(partials: DataFrame, duration: str) -> DataFrame:
             F.sum("volume").alias("volume"),
             F.sum("tick_count").alias("tick_count"),
             F.sum("sum_price").cast(SUM_TYPE).alias("sum_price"),
+            F.sum("sum_large").alias("sum_large"),
             F.min("first_key").alias("first_key"),
             F.max("last_key").alias("last_key"),
         )
         .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "open", "high", "low", "close", "volume", "tick_count", "sum_price",
+                "open", "high", "low", "close", "volume", "tick_count", "sum_price", "sum_large",
                 "first_key", "last_key")
     )
 
@@ -264,6 +271,7 @@ def session_candles(ticks: DataFrame, gap_seconds: int = 300, bucket_seconds: in
         F.sum("volume").alias("volume"),
         F.sum("tick_count").alias("tick_count"),
         F.sum("sum_price").cast(SUM_TYPE).alias("sum_price"),
+            F.sum("sum_large").alias("sum_large"),
     )
     return finish_candles(merged, threshold)
 

@@ -118,7 +118,10 @@ def check_results(raw: DataFrame, allowed_symbols: DataFrame | None = None,
         elif check.expectation_type == BETWEEN:
             lo, hi = check.params
             c = F.col(col)
-            outside = _present_value(c, _is_float(raw, col)) & ~c.between(lo, hi)
+            # Text that is no number lies outside every range.
+            inside = F.coalesce(c.cast("string").try_cast("double").between(lo, hi), F.lit(False)) \
+                if not isinstance(raw.schema[col].dataType, T.NumericType) else c.between(lo, hi)
+            outside = _present_value(c, _is_float(raw, col)) & ~inside
             value_checks.append((check, F.count_if(outside)))
         elif check.expectation_type == IN_SET:
             flag = f"_listed_{check.position}"

@@ -184,7 +184,7 @@ def _checks(spark: SparkSession, data_dir: str, positions: range | None = None)
     suite = Q.default_suite()
     if positions is not None:
         suite = [c for c in suite if c.position in positions]
-    return Q.check_results(raw(spark, data_dir), listed_symbols(spark, data_dir), suite)
+    return Q.check_results(spread(tables.as_stored(spark, data_dir, "raw_ticks")), listed_symbols(spark, data_dir), suite)
 
 
 def quality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +265,7 @@ def raw_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    return I.schema_rows(tables.raw_ticks(spark, data_dir))
+    return I.schema_rows(tables.as_stored(spark, data_dir, "raw_ticks"))
 
 
 def raw_inspect(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
     return reader.parquet(table_path(data_dir, name))
 
 
+def as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` with the columns and types that its files have, for checks of the schema itself."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tick_messages")
 
