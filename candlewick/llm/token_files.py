@@ -31,7 +31,7 @@ from candlewick.llm.stored import stored
 
 NULL_ID = -(1 << 63)
 # Words that a worker process remembers with their ids, and characters tokenized at once.
-MAX_WORDS = 800_000
+MAX_WORDS = 1_400_000
 GROUP = 1 << 20
 # Ids that are read back at once.
 READ_IDS = 1 << 20
@@ -52,8 +52,24 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[str, bytes] = {}
+        self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids[-1]
         self.type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
+    def _encode_new(self, words: list[str]) -> dict[str, bytes]:
+        """Words of one piece are tokenized a thousand at a time, on lines of their own, which is faster
+        than one by one. If a group does not come apart into as many lines, its words go one by one."""
+        lines = [w for w in words if w[:1] == " " and [w[1:]] == w.split()]
+        found, groups = {}, [lines[i:i + 1000] for i in range(0, len(lines), 1000)]
+        for group, own in zip(groups, self._tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False)):
+            ids = np.array(own.ids, self.type)
+            ends = np.flatnonzero(ids == self._line_end)
+            if len(ends) == len(group) - 1:
+                data, size = ids.tobytes(), self.type.itemsize
+                found |= {w: data[a * size:b * size] for w, a, b in zip(group, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])}
+        rest = [w for w in words if w not in found]
+        others = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        return found | {w: np.array(x.ids, self.type).tobytes() for w, x in zip(rest, others)}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in the bytes of ``type``."""
         words = []
@@ -64,8 +80,7 @@ class WordTokenizer:
             self._known.clear()
         known = self._known
         new = list({word for own in words for word in own if word not in known})
-        found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update(zip(new, (np.array(x.ids, self.type).tobytes() for x in found)))
+        known.update(self._encode_new(new))
         encoded = [b"".join([known[word] for word in own]) for own in words]
         for word in new:
             if len(word) > 64:
