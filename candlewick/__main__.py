@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from candlewick.plans import jobs, streams, writers
 from candlewick.sources.streams import message_stream
 from candlewick.streaming.candles import candle_stream
-from candlewick.streaming.dedup import FirstArrivalConsumer, first_arrival_state, not_tick_messages
+from candlewick.streaming.dedup import not_tick_messages, start_first_arrivals
 from candlewick.streaming.ingest import start_raw_ingest, start_writer
 
 
@@ -66,11 +66,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "consume":
         side = start_writer(not_tick_messages(message_stream(spark, args.data_dir, None)), f"{args.out}/not_ticks",
                             f"{args.checkpoint}/not_ticks", available_now=args.once)
-        writer = (first_arrival_state(message_stream(spark, args.data_dir, None)).writeStream
-                  .outputMode("update").foreachBatch(FirstArrivalConsumer(f"{args.out}/processed"))
-                  .option("checkpointLocation", f"{args.checkpoint}/first_arrivals"))
-        writer = writer.trigger(availableNow=True) if args.once else writer.trigger(processingTime="10 seconds")
-        writer.start().awaitTermination()
+        start_first_arrivals(message_stream(spark, args.data_dir, None), f"{args.out}/processed",
+                             f"{args.checkpoint}/first_arrivals", available_now=args.once).awaitTermination()
         side.awaitTermination()
         return 0
     job = getattr(jobs, args.job, None) or getattr(streams, args.job, None)

@@ -10,9 +10,10 @@ strings, except that a number in symbol is kept as its text.
 
 ``from_json`` does almost all of this in the JVM. It is looser in four rare
 cases, which are caught without a second parse of ordinary rows: text after
-the closing brace, a quoted ``"NaN"`` price, and a number, boolean, object or
+the object, a quoted ``"NaN"`` price, and a number, boolean, object or
 array where text is expected. Only rows that look like one of those are
-re-read as a VARIANT to learn the JSON kind of the field.
+read again: inside a larger object to see whether the payload ends with its
+own, or as a VARIANT to learn the JSON kind of a field.
 """
 
 from __future__ import annotations
@@ -52,6 +53,18 @@ def _looks_numeric(c: Column) -> Column:
             & c.rlike(_NUMBER_TOKEN))
 
 
+def _is_one_value(text: Column) -> Column:
+    """Whether JSON text has nothing after its first value. Spark's reader stops there, so the text is
+    read as the only element of an array with another field behind it."""
+    around = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":1}')),
+                         "values array<string>, end int", JSON_READ_OPTIONS)
+    return F.coalesce((F.size(around["values"]) == 1) & (around["end"] == 1), F.lit(False))
+
+
+# NaN and infinities outside quotes, which a VARIANT cannot hold.
+_BARE_NON_FINITE = r"(?<=[:\[,\s])(NaN|-?Infinity)(?=[\s,}\]])"
+
+
 def _json_kind(variant: Column, field: str) -> Column:
     return F.schema_of_variant(F.variant_get(variant, f"$.{field}", "variant"))
 
@@ -64,6 +77,8 @@ def parse_tick(df: DataFrame, text_col: str, out_col: str = "tick") -> DataFrame
     """
     text = F.col(text_col)
     parsed = F.col("_tick_parsed")
+    # An ordinary payload has one closing brace, its last character.
+    ends_at_first_brace = F.locate("}", text) == F.length(text)
     closes_object = (F.substring(text, -1, 1) == F.lit("}")) | text.rlike(r"\}[ \t\n\r]*$")
     sym, ts, eid, price = (parsed[f] for f in ("symbol", "timestamp", "event_id", "price"))
     sym_suspect = _looks_structured(sym)
@@ -90,8 +105,10 @@ def parse_tick(df: DataFrame, text_col: str, out_col: str = "tick") -> DataFrame
         checked("event_id", eid_suspect, r"^STRING$").alias("event_id"),
     )
     return (
-        df.withColumn("_tick_parsed", F.when(closes_object, F.from_json(text, TICK, JSON_READ_OPTIONS)))
-        .withColumn("_tick_variant", F.when(suspect, F.try_parse_json(text)))
+        df.withColumn("_tick_parsed", F.when(
+            closes_object & (ends_at_first_brace | _is_one_value(text)), F.from_json(text, TICK, JSON_READ_OPTIONS)))
+        .withColumn("_tick_variant", F.when(
+            suspect, F.try_parse_json(F.regexp_replace(text, _BARE_NON_FINITE, "0"))))
         .withColumn(
             out_col,
             F.when(parsed.isNull(), null_tick)

@@ -8,6 +8,9 @@ commits each batch once, so a restart neither loses nor repeats rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,6 +19,21 @@ from candlewick.sources.streams import message_stream
 
 DEFAULT_TRIGGER = "10 seconds"
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams that start within this block keep their state in RocksDB, so that it may outgrow the
+    executors' memory. A stream that goes on from an older checkpoint stays with the store it had."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
 
 def raw_ingest_frame(messages: DataFrame) -> DataFrame:
     """Streaming raw rows, stamped with the micro-batch's processing time."""

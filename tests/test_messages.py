@@ -23,6 +23,9 @@ PAYLOADS = [
     b'{"symbol": "TBM9\xff\xfe", "price": 1.0}',
     b'{"symbol": " aapl ", "price": 1.0, "volume": 1, "timestamp": "2024", "event_id": null}',
     b'{"symbol": "AAPL", "price": 1.0, "volu',
+    b'{"symbol": "AAPL"} {"x": 1}', b'{"symbol": "AAPL"}}', b'{"symbol": "AAPL"},{"symbol": "AAPL"}',
+    b'{"symbol": "AA}PL", "more": {"x": [NaN]}, "price": 1.0}\n',
+    b'{"symbol": true, "timestamp": 1704101405, "event_id": ["a"], "price": NaN}',
 ]
 
 
@@ -49,6 +52,8 @@ def test_parse_rules(spark):
     assert t[17].symbol == "TBM9��"
     assert t[18].symbol == " aapl " and t[18].timestamp == "2024" and t[18].event_id is None
     assert t[19].symbol is None
+    assert [t[i].symbol for i in range(20, 24)] == [None, None, None, "AA}PL"] and t[23].price == 1.0
+    assert (t[24].symbol, t[24].timestamp, t[24].event_id) == (None,) * 3 and math.isnan(t[24].price)
 
 
 def test_decode_matches_python(spark):

@@ -60,7 +60,14 @@ def test_late_data_over_micro_batches(spark, scratch_dir):
             specs.append((off, at(9, 40, i), "AAPL", ev, price, eid))
             off += 1
         _write(_msgs(spark, specs), f"{src}/drop={i}")
-    report = S.late_data_report(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/cp").collect()
+    # The report covers batches that the query object has forgotten.
+    kept = "spark.sql.streaming.numRecentProgressUpdates"
+    before = spark.conf.get(kept)
+    spark.conf.set(kept, "2")
+    try:
+        report = S.late_data_report(spark, src, f"{scratch_dir}/out", f"{scratch_dir}/cp").collect()
+    finally:
+        spark.conf.set(kept, before)
     assert [(r.batch, r.event_time) for r in report] == [(4, at(9, 30, 40).replace(tzinfo=None))]
     got = {r.window_start.minute: r for r in S.read_candles(spark, f"{scratch_dir}/out").collect()}
     assert report[0].watermark == at(9, 31, 1).replace(tzinfo=None)
@@ -99,6 +106,29 @@ def test_consumer_keeps_first_arrival_across_restart(spark, scratch_dir):
     assert set(got) == batch
 
 
+def test_id_after_the_clock_was_set_back_is_not_new(spark, scratch_dir):
+    from candlewick.streaming.dedup import FirstArrivalConsumer
+
+    first = "struct<partition: int, offset: long, symbol: string, price: double, volume: int, timestamp: string>"
+    seen = spark.createDataFrame(
+        [("new", at(9, 30), at(9, 30)), ("old", at(9, 30), at(9, 31))], "event_id string, first_seen timestamp, last_seen timestamp")
+    FirstArrivalConsumer(scratch_dir)(seen.withColumn("first", F.lit(None).cast(first)), 7)
+    assert [r.event_id for r in spark.read.parquet(f"{scratch_dir}/batch_id=7").collect()] == ["new"]
+
+
+def test_first_arrivals_keep_their_state_in_rocksdb(spark, scratch_dir):
+    from candlewick.sources.streams import message_stream
+    from candlewick.streaming.dedup import start_first_arrivals
+
+    _write(_msgs(spark, [(0, at(9, 30), "AAPL", at(9, 30), 1.0, "a"), (1, at(9, 31), "AAPL", at(9, 30), 2.0, "a")])
+           .unionByName(messages(spark, [(0, 3, at(9, 33), b"{}"), (0, 2, at(9, 32), b"not json")])), f"{scratch_dir}/src/drop=a")
+    query = start_first_arrivals(message_stream(spark, f"{scratch_dir}/src", None), f"{scratch_dir}/out",
+                                 f"{scratch_dir}/cp", ticks_only=False, available_now=True)
+    query.awaitTermination()
+    assert "rocksdb" in str(query.lastProgress["stateOperators"][0]["customMetrics"]).lower()
+    assert {(r.event_id, r.offset) for r in spark.read.parquet(f"{scratch_dir}/out").collect()} == {("a", 0), (None, 2)}
+
+
 def test_envelope_schema_is_declared(spark):
     assert [f.name for f in ENVELOPE.fields] == [
         "key", "value", "topic", "partition", "offset", "timestamp", "timestamp_type"]
