@@ -8,9 +8,12 @@ equal to their similarity. Texts that agree in all four draws of one of 16 bands
 candidates: 99.98 % of the pairs at a similarity of 0.8, and more above.
 
 A bucket can hold a great part of all texts. So its members are first compared with one of them alone,
-which already joins a group of copies. Buckets with members still apart go on with eight, then with
-64 others, and so on until each pair in a bucket is compared or known to be in one group. Equal texts
-count as one throughout.
+which already joins a group of copies. The texts of buckets with members still apart are then put into
+finer buckets, by their rarest sequences: two texts that are alike enough must share one of those that
+make up a fifth of their weight (at a similarity of 0.8), and what is left of both from the first shared
+one on bounds their similarity. So a text with more edits of its own than that is compared with no other.
+The finer buckets are compared with 8 members, then with 512 others, and so on until each pair in a bucket
+is compared, ruled out by its bound or known to be in one group. Equal texts count as one throughout.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window, functions as F
 
 from candlewick.llm.components import merge_components
@@ -28,10 +32,17 @@ from candlewick.llm.words import gram_hashes, word_hashes
 GRAM, BANDS, ROWS = 5, 16, 4
 # Document frequencies are counted for so many groups of words; frequent words dominate theirs.
 WORD_GROUPS = 1 << 16
-GROWTH = 8
+# Members that each bucket of a rare sequence is compared with first, and how their number grows.
+HUBS, GROWTH = 8, 64
+# Tasks that share the work of a bucket.
+SPREAD = 16
+# Sequences are counted in so many groups, to tell rare ones from frequent ones.
+GRAM_GROUPS = 1 << 20
 # Sequences that are sampled at once, which bounds a task's memory.
 PIECE = 4096
 
+ROUNDING = 1e-6
+
 _random = np.random.default_rng(20)
 _MULTIPLIERS = (_random.integers(0, 1 << 63, (BANDS * ROWS, 1), np.uint64) << np.uint64(1)) | np.uint64(1)
 _RATES = _random.gamma(2, 1, 1 << 14).astype(np.float32)
@@ -100,6 +111,32 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return (1 + np.log(max(rows, 1) / have)).astype(np.float32)
 
 
+def gram_frequencies(texts: DataFrame, idf: Broadcast) -> np.ndarray:
+    """In how many of ``texts`` each group of sequences occurs."""
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(GRAM_GROUPS, np.int64)
+        for frame in frames:
+            for text in frame["text"]:
+                np.add.at(counts, weighted_grams(text, idf.value)[0] % np.uint64(GRAM_GROUPS), 1)
+        seen = np.flatnonzero(counts)
+        yield pd.DataFrame({"gram": seen, "n": counts[seen]})
+
+    counted = stored(texts.select("text").mapInPandas(count, "gram int, n long").groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
+    counts, frequencies = counted.toArrow(), np.zeros(GRAM_GROUPS, np.int64)
+    frequencies[counts["gram"].to_numpy()] = counts["n"].to_numpy()
+    return frequencies
+
+
+def rarest_grams(grams: np.ndarray, weights: np.ndarray, frequencies: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """The rarest sequences of a text, one of which each text that is ``similarity`` alike has among its
+    own; the weight of the text from each of them on; and its whole weight."""
+    order = np.lexsort((grams, frequencies[grams % np.uint64(GRAM_GROUPS)]))
+    before = np.concatenate(([0.0], np.cumsum(weights[order], dtype=float)))
+    left = before[-1] - before[:-1]
+    few = left >= similarity * before[-1] * (1 - ROUNDING)
+    return grams[order][few], left[few], before[-1]
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Group the rows of ``docs`` whose whole texts are equal or linked by texts that are at least
     ``similarity`` alike.
@@ -124,8 +161,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     nodes = sampled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = stored(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
-    open_members = stored(buckets.join(shared, "bucket"), "bucket-members")
-    members = stored(open_members.select("node").distinct().withColumn("component", F.col("node")), "components")
+    in_bands = stored(buckets.join(shared, "bucket").withColumns({"weight": F.lit(0.0), "left": F.lit(0.0)}), "bucket-members")
+    members = stored(in_bands.select("node").distinct().withColumn("component", F.col("node")), "components")
     first = nodes.select("node", "doc_id").join(members.select("node"), "node", "left_semi")
     texts = stored(docs.alias("d").join(first.alias("f"), (F.col("d.node") == F.col("f.node")) & F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")))
                    .select("d.node", "text").dropDuplicates(["node"]), "candidate-texts")
@@ -140,26 +177,49 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 keep.append(weighted_jaccard(weighted_grams(text, idf.value), known[1]) >= similarity)
             yield frame.loc[keep, ["a", "b"]]
 
-    hubs = 1
-    while True:
-        current = open_members.join(members, "node")
-        apart = (current.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .where("low != high").select("bucket"))
-        current = stored(current.join(stored(apart, "open-buckets"), "bucket"), "open-members")
-        if current.isEmpty():
-            break
+    # What two texts must share, as a part of the sum of their weights.
+    part = similarity / (1 + similarity) * (1 - ROUNDING)
+
+    def still_apart(rows: DataFrame) -> DataFrame:
+        """The members of buckets that hold several components, without those too unlike all others."""
+        found = rows.join(members, "node")
+        apart = (found.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("weight").alias("least"))
+                 .where("low != high").select("bucket", "least"))
+        return stored(found.join(stored(apart, "open-buckets"), "bucket")
+                      .where(F.col("left") >= part * (F.col("weight") + F.col("least"))).drop("least"), "open-members")
+
+    def compare(current: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
+        """Compare each bucket with so many of its members. Returns the components and the other members."""
+        spread = min(hubs, SPREAD)
         rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        chosen = stored(current.withColumn("rank", rank).where(F.col("rank") <= hubs)
-                        .select("bucket", F.col("node").alias("b"), F.col("component").alias("hub_component")), "hubs")
-        pairs = stored(current.join(chosen, "bucket").where("component != hub_component")
-                       .select(F.greatest("node", "b").alias("a"), F.least("node", "b").alias("b")).distinct(), "candidate-pairs")
+        chosen = stored(current.withColumn("rank", rank).where(F.col("rank") <= hubs).select(
+            "bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "weight", "left"))), "hubs")
+        met = (current.withColumn("share", F.pmod("node", F.lit(spread)))
+               .join(chosen.withColumn("share", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long")))), ["bucket", "share"])
+               .where((F.col("component") != F.col("hub_component"))
+                      & (F.least("left", "hub_left") >= part * (F.col("weight") + F.col("hub_weight")))))
+        pairs = stored(met.select(F.greatest("node", "hub_node").alias("a"), F.least("node", "hub_node").alias("b")).distinct(), "candidate-pairs")
         links = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("a_text")), "a")
                  .join(texts.select(F.col("node").alias("b"), F.col("text").alias("b_text")), "b")
                  .mapInPandas(alike, "a long, b long"))
-        members = merge_components(members, stored(links, "near-links"))
-        open_members = stored(current.select("bucket", "node").join(
-            chosen.select("bucket", F.col("b").alias("node")), ["bucket", "node"], "left_anti"), "bucket-members")
-        hubs *= GROWTH
+        others = current.drop("component").join(chosen.select("bucket", F.col("hub_node").alias("node")), ["bucket", "node"], "left_anti")
+        return merge_components(members, stored(links, "near-links")), stored(others, "bucket-members")
+
+    members, others = compare(still_apart(in_bands), hubs=1)
+    unsure = stored(texts.join(still_apart(others).select("node").distinct(), "node", "left_semi"), "unsure-texts")
+    frequencies = docs.sparkSession.sparkContext.broadcast(gram_frequencies(unsure, idf))
+
+    def rare_buckets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for node, text in frame[["node", "text"]].itertuples(index=False):
+                grams, left, weight = rarest_grams(*weighted_grams(text, idf.value), frequencies.value, similarity)
+                yield pd.DataFrame({"node": node, "bucket": grams.view(np.int64), "weight": weight, "left": left})
+
+    by_gram = stored(unsure.mapInPandas(rare_buckets, "node long, bucket long, weight double, left double"), "rare-sequences")
+    hubs, current = HUBS, still_apart(by_gram)
+    while not current.isEmpty():
+        members, others = compare(current, hubs)
+        hubs, current = hubs * GROWTH, still_apart(others)
 
     grouped = stored(sampled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
                      .join(members, "node", "left").withColumn("component", F.coalesce("component", "node")), "text-groups")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from candlewick.llm.near_duplicates import (
-    band_keys, inverse_frequencies, near_duplicates, one_of_each, weighted_grams, weighted_jaccard)
+    GRAM_GROUPS, band_keys, inverse_frequencies, near_duplicates, one_of_each, rarest_grams, weighted_grams, weighted_jaccard)
 
 SCHEMA = "doc_id long, text string, node string, row_key int"
 
@@ -61,6 +61,27 @@ def test_bands_agree_as_often_as_the_similarity_says():
     assert abs(agree - want) < 0.03
 
 
+def test_rarest_sequences_rule_out_no_text_that_is_alike():
+    rng = np.random.default_rng(2)
+    alike = ruled_out = 0
+    frequencies = np.empty(GRAM_GROUPS, np.int64)
+    for _ in range(2000):
+        grams = np.unique(rng.integers(0, 1 << 63, 60, np.uint64))
+        weights = rng.uniform(1, 9, len(grams)).astype(np.float32)
+        cut, end = rng.integers(0, 10, 2)
+        frequencies[:] = 1
+        frequencies[grams[cut:len(grams) - end] % np.uint64(GRAM_GROUPS)] = rng.integers(1, 9, len(grams) - cut - end)
+        a, b = (grams[cut:], weights[cut:]), (grams[:len(grams) - end], weights[:len(grams) - end])
+        (keys_a, left_a, all_a), (keys_b, left_b, all_b) = (rarest_grams(*t, frequencies, 0.8) for t in (a, b))
+        _, in_a, in_b = np.intersect1d(keys_a, keys_b, return_indices=True)
+        candidate = (np.minimum(left_a[in_a], left_b[in_b]) >= 0.8 / 1.8 * (all_a + all_b) * (1 - 1e-6)).any()
+        if weighted_jaccard(a, b) >= 0.8:
+            alike += 1
+            assert candidate
+        ruled_out += not candidate
+    assert alike > 500 and ruled_out > 100
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     assert one_of_each(spark.createDataFrame([], SCHEMA)).count() == 0
