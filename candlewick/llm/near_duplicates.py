@@ -12,8 +12,9 @@ which already joins a group of copies. The texts of buckets with members still a
 finer buckets, by their rarest sequences: two texts that are alike enough must share one of those that
 make up a fifth of their weight (at a similarity of 0.8), and what is left of both from the first shared
 one on bounds their similarity. So a text with more edits of its own than that is compared with no other.
-The finer buckets are compared with 8 members, then with 512 others, and so on until each pair in a bucket
-is compared, ruled out by its bound or known to be in one group. Equal texts count as one throughout.
+The finer buckets are compared with one member, then with 64 others, and so on until each pair in a bucket
+is compared, ruled out by its bound or known to be in one group. Members with the fewest edits of their own
+come first, as they are like most others. Equal texts count as one throughout.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ from candlewick.llm.words import gram_hashes, word_hashes
 GRAM, BANDS, ROWS = 5, 16, 4
 # Document frequencies are counted for so many groups of words; frequent words dominate theirs.
 WORD_GROUPS = 1 << 16
-# Members that each bucket of a rare sequence is compared with first, and how their number grows.
-HUBS, GROWTH = 8, 64
+GROWTH = 64
 # Tasks that share the work of a bucket.
 SPREAD = 16
 # Sequences are counted in so many groups, to tell rare ones from frequent ones.
@@ -161,7 +161,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     nodes = sampled.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     buckets = nodes.select("node", F.explode("bands").alias("bucket"))
     shared = stored(buckets.groupBy("bucket").count().where("count > 1").select("bucket"), "shared-buckets")
-    in_bands = stored(buckets.join(shared, "bucket").withColumns({"weight": F.lit(0.0), "left": F.lit(0.0)}), "bucket-members")
+    in_bands = stored(buckets.join(shared, "bucket").withColumns({"weight": F.lit(1.0), "left": F.lit(1.0)}), "bucket-members")
     members = stored(in_bands.select("node").distinct().withColumn("component", F.col("node")), "components")
     first = nodes.select("node", "doc_id").join(members.select("node"), "node", "left_semi")
     texts = stored(docs.alias("d").join(first.alias("f"), (F.col("d.node") == F.col("f.node")) & F.col("d.doc_id").eqNullSafe(F.col("f.doc_id")))
@@ -191,7 +191,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     def compare(current: DataFrame, hubs: int) -> tuple[DataFrame, DataFrame]:
         """Compare each bucket with so many of its members. Returns the components and the other members."""
         spread = min(hubs, SPREAD)
-        rank = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
+        rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc(F.col("left") / F.col("weight")), "node"))
         chosen = stored(current.withColumn("rank", rank).where(F.col("rank") <= hubs).select(
             "bucket", *(F.col(c).alias(f"hub_{c}") for c in ("node", "component", "weight", "left"))), "hubs")
         met = (current.withColumn("share", F.pmod("node", F.lit(spread)))
@@ -216,7 +216,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                 yield pd.DataFrame({"node": node, "bucket": grams.view(np.int64), "weight": weight, "left": left})
 
     by_gram = stored(unsure.mapInPandas(rare_buckets, "node long, bucket long, weight double, left double"), "rare-sequences")
-    hubs, current = HUBS, still_apart(by_gram)
+    hubs, current = 1, still_apart(by_gram)
     while not current.isEmpty():
         members, others = compare(current, hubs)
         hubs, current = hubs * GROWTH, still_apart(others)
