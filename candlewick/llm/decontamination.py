@@ -1,15 +1,17 @@
 """Finding copies of benchmark items in training texts, edited ones included.
 
-Any copy keeps a few unedited word sequences. So sequences of five words that are rare in the corpus
-serve as seeds: where a text has one, the passage around it is aligned with the item word by word
-(Smith-Waterman), and the score says how much of the item the passage holds.
+An edit lowers the alignment score of a copy and breaks at most one run of its words. So a copy that
+scores high enough keeps a known number of the item's word pairs within a known length, wherever its edits
+are. Passages with that many pairs are aligned with the item word by word (Smith-Waterman), and the score
+says how much of the item the passage holds.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import partial
+from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -20,11 +22,10 @@ from candlewick.llm.stored import stored
 from candlewick.llm.words import gram_hashes, word_hashes
 from candlewick.operators.joins import join_small
 
-GRAM = 5
-# Of so many neighbouring sequences of an item, the rarest in the corpus is a seed.
-STRETCH = 2
-# Sequences of items that are sent to every executor at once; more items are searched in turns.
-MAX_GRAMS = 2_000_000
+# Items of fewer words are no passages.
+LEAST_WORDS = 5
+# Word pairs of items that are sent to every executor at once; more items are searched in turns.
+MAX_PAIRS = 2_000_000
 
 _PASSAGES = "doc_id long, text_key long, item long, passage string"
 
@@ -45,35 +46,69 @@ class Lookup:
         return at[known], which[known]
 
 
-def _count_grams(frames: Iterator[pd.DataFrame], lookup: Broadcast) -> Iterator[pd.DataFrame]:
+class Search(NamedTuple):
+    """Items to look for. Numbers of items are places in ``items``, ``pairs``, ``sizes``, ``least`` and ``reach``."""
+
+    items: list[int]
+    pairs: list[np.ndarray]
+    sizes: np.ndarray
+    # So many pairs of the item are in any copy, and the last begins at most so many words after the first.
+    least: np.ndarray
+    reach: np.ndarray
+    # The rarer pairs, the items that have each (from ``first`` on, ``count`` of them), and how many of them are in any copy.
+    rare: Lookup
+    owners: np.ndarray
+    first: np.ndarray
+    count: np.ndarray
+    least_rare: np.ndarray
+
+
+def _count_pairs(frames: Iterator[pd.DataFrame], lookup: Broadcast) -> Iterator[pd.DataFrame]:
     counts = np.zeros(len(lookup.value.hashes), np.int64)
     for frame in frames:
         for text in frame["text"]:
-            np.add.at(counts, lookup.value(gram_hashes(word_hashes(text)[0], GRAM))[1], 1)
+            np.add.at(counts, lookup.value(gram_hashes(word_hashes(text)[0], 2))[1], 1)
     seen = np.flatnonzero(counts)
-    yield pd.DataFrame({"gram": seen, "n": counts[seen]})
+    yield pd.DataFrame({"pair": seen, "n": counts[seen]})
+
+
+def _crowded(places: np.ndarray, least: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which of the ascending ``places`` start a stretch of length ``reach`` that holds ``least`` of them."""
+    ahead = np.arange(len(places)) + least - 1
+    return np.flatnonzero((ahead < len(places)) & (places[np.minimum(ahead, len(places) - 1)] - places <= reach))
+
 
+def _likely_items(pairs: np.ndarray, search: Search) -> np.ndarray:
+    """Numbers of the items of which a text with these word pairs has enough rare ones close together."""
+    at, which = search.rare(pairs)
+    count = search.count[which]
+    own = search.owners[np.repeat(search.first[which] - np.cumsum(count) + count, count) + np.arange(count.sum())]
+    # Each item has its own range of places, too far from the next for a stretch to cover both.
+    places = own * (len(pairs) + search.reach.max() + 1) + np.repeat(at, count)
+    order = np.argsort(places)
+    own = own[order]
+    return np.unique(own[_crowded(places[order], search.least_rare[own], search.reach[own])])
 
-def _find_passages(frames: Iterator[pd.DataFrame], seeds: Broadcast) -> Iterator[pd.DataFrame]:
-    """Passages around the seeds of an item, joined where they overlap."""
-    lookup, places, sizes = seeds.value
+
+def _find_passages(frames: Iterator[pd.DataFrame], search: Broadcast) -> Iterator[pd.DataFrame]:
+    """Passages with enough word pairs of an item, joined where they overlap."""
+    search = search.value
     for frame in frames:
         rows = []
         for doc_id, text_key, text in frame[["doc_id", "text_key", "text"]].itertuples(index=False):
             words, begins, ends = word_hashes(text)
-            starts = defaultdict(list)
-            for at, seed in zip(*lookup(gram_hashes(words, GRAM))):
-                for item, offset in places[seed]:
-                    starts[item].append(int(at) - offset)
-            data = text.lower().encode() if starts else b""
-            for item, own in starts.items():
-                spare, first = sizes[item] // 4 + GRAM, None
-                for start in [*sorted(own), None]:
-                    if first is not None and (start is None or start > last + sizes[item]):
-                        low, high = max(0, first - spare), min(len(words), last + sizes[item] + spare)
-                        rows.append((doc_id, text_key, item, data[begins[low]:ends[high - 1]].decode()))
-                        first = None
-                    first, last = (start if first is None else first), start
+            pairs = gram_hashes(words, 2)
+            likely = _likely_items(pairs, search)
+            data = text.lower().encode() if len(likely) else b""
+            for item in likely:
+                at, reach = np.flatnonzero(np.isin(pairs, search.pairs[item])), search.reach[item]
+                starts = at[_crowded(at, search.least[item], reach)]
+                stops = at[np.searchsorted(at, starts + reach, "right") - 1] + 2
+                apart = np.flatnonzero(starts[1:] >= stops[:-1]) + 1
+                spare = search.sizes[item] // 4 + LEAST_WORDS
+                for own in np.split(np.arange(len(starts)), apart) if len(starts) else []:
+                    low, high = max(0, starts[own[0]] - spare), min(len(words), stops[own[-1]] + spare)
+                    rows.append((doc_id, text_key, search.items[item], data[begins[low]:ends[high - 1]].decode()))
         yield pd.DataFrame(rows, columns=["doc_id", "text_key", "item", "passage"])
 
 
@@ -95,26 +130,36 @@ def _similarity(passages: pd.Series, items: pd.Series) -> pd.Series:
     return pd.Series([alignment_score(word_hashes(p)[0], known[t]) / len(known[t]) for p, t in zip(passages, items)], dtype=float)
 
 
-def _search(docs: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+def _plan_search(items: list[tuple[int, np.ndarray]], lookup: Lookup, counts: np.ndarray, similarity: float) -> Search:
+    """``items`` are numbers and word pairs; ``counts`` says how often the corpus has each pair of ``lookup``."""
+    sizes = np.array([len(own) + 1 for _, own in items])
+    # With m equal words and e edits the score is m - e, and the m words are in at most e + 1 runs.
+    least = np.array([max(1, ceil(similarity * size - 1e-9) - 1) for size in sizes])
+    reach = np.maximum(((2 - similarity) * sizes + 1e-9).astype(np.int64) - 2, 0)
+    # Common pairs are in many items. A copy may owe half of its pairs to the commonest ones, not more.
+    common = least // 2
+    rare = []
+    for (_, own), skip in zip(items, common):
+        which = lookup(own)[1]
+        rare.append(np.unique(which[np.argsort(-counts[which], kind="stable")[skip:]]))
+    which, owners = np.concatenate(rare), np.repeat(np.arange(len(items)), [len(r) for r in rare])
+    order = np.argsort(which, kind="stable")
+    kept, first, count = np.unique(which[order], return_index=True, return_counts=True)
+    return Search([number for number, _ in items], [own for _, own in items], sizes, least, reach,
+                  Lookup(lookup.hashes[kept]), owners[order], first, count, least - common)
+
+
+def _search(docs: DataFrame, items: list[tuple[int, str]], similarity: float) -> DataFrame:
     """Candidate passages for items that fit in memory, given as number and text."""
-    spark = docs.sparkSession
-    grams = {number: gram_hashes(word_hashes(text)[0], GRAM) for number, text in items}
-    lookup = Lookup(np.concatenate([*grams.values()]))
-    counted = docs.select("text").mapInPandas(partial(_count_grams, lookup=spark.sparkContext.broadcast(lookup)), "gram long, n long")
+    context = docs.sparkSession.sparkContext
+    pairs = [(number, gram_hashes(word_hashes(text)[0], 2)) for number, text in items]
+    lookup = Lookup(np.concatenate([own for _, own in pairs]))
+    counted = docs.select("text").mapInPandas(partial(_count_pairs, lookup=context.broadcast(lookup)), "pair long, n long")
     counts = np.zeros(len(lookup.hashes), np.int64)
-    for gram, n in stored(counted.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts").collect():
-        counts[gram] = n
-    places = defaultdict(list)
-    for number, own in grams.items():
-        which = lookup(own)[1]
-        rarest = {min(range(i, min(i + STRETCH, len(own))), key=lambda k: (counts[which[k]], k))
-                  for i in range(max(1, len(own) - STRETCH + 1))}
-        for i in rarest:
-            places[own[i]].append((number, i))
-    seeds = Lookup(np.array([*places], np.uint64))
-    found = seeds, [places[h] for h in seeds.hashes], {n: len(own) + GRAM - 1 for n, own in grams.items()}
-    return docs.mapInPandas(partial(_find_passages, seeds=spark.sparkContext.broadcast(found)),
-                            _PASSAGES)
+    for pair, n in stored(counted.groupBy("pair").agg(F.sum("n").alias("n")), "pair-counts").collect():
+        counts[pair] = n
+    search = context.broadcast(_plan_search(pairs, lookup, counts, similarity))
+    return docs.mapInPandas(partial(_find_passages, search=search), _PASSAGES)
 
 
 def find_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.5) -> DataFrame:
@@ -133,13 +178,13 @@ def find_copies(docs: DataFrame, items: DataFrame, similarity: float = 0.5) -> D
     size = F.regexp_count("text", F.lit(r"\S+"))
     named = stored(items.select("item_id", "text").distinct()
                    .withColumn("item", F.xxhash64("item_id", "text")).withColumn("size", size), "benchmark-items")
-    turns = (named.agg(F.sum("size")).first()[0] or 0) // MAX_GRAMS + 1
+    turns = (named.agg(F.sum("size")).first()[0] or 0) // MAX_PAIRS + 1
     found = docs.sparkSession.createDataFrame([], _PASSAGES)
     for turn in range(turns):
         own = named.where(F.pmod("item", F.lit(turns)) == turn).select("item", "text").collect()
-        own = [(number, text) for number, text in own if len(word_hashes(text)[0]) >= GRAM]
+        own = [(number, text) for number, text in own if len(word_hashes(text)[0]) >= LEAST_WORDS]
         if own:
-            found = found.unionByName(_search(docs, own))
+            found = found.unionByName(_search(docs, own, similarity))
     best = F.struct("similarity", "passage")
     return (join_small(stored(found, "candidate-passages"), named.select("item", "item_id", F.col("text").alias("item_text")), "item")
             .withColumn("similarity", F.pandas_udf(_similarity, "double")("passage", "item_text"))

@@ -59,6 +59,22 @@ def test_exact_and_edited_copies_are_found_and_clean_texts_stay(spark):
     assert sorted(left, key=str) == sorted([d[:2] for d in docs if d[0] not in dirty and not (d[0] is None and d[1] != "clean")], key=str)
 
 
+def test_copies_are_found_wherever_their_edits_are(spark):
+    """Made-up items, edited at equal distances so that no long run of words is left."""
+    items = [[f"w{i}x{k}" for k in range(n)] for i, n in enumerate((5, 16, 24, 37, 60))]
+    replace = lambda item, n: ["new" if k % n == n - 1 else w for k, w in enumerate(item)]
+    drop = lambda item, n: [w for k, w in enumerate(item) if k % n != n - 1]
+    add = lambda item, n: [x for k, w in enumerate(item) for x in ([w, "new"] if k % n == n - 1 else [w])]
+    docs = [["some", "words"] * 9 + edit(item, n) + ["and", "more"] * 9
+            for item in items for edit in (replace, drop, add) for n in (2, 3, 4, 5, 6)]
+    score = lambda text, item: plain_score(text, item) / len(item)
+    want = {(d, i): score(text, item) for d, text in enumerate(docs) for i, item in enumerate(items) if score(text, item) >= 0.5}
+    found = find_copies(spark.createDataFrame([(d, " ".join(t), "", 1) for d, t in enumerate(docs)], DOCS),
+                        spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], ITEMS)).collect()
+    assert {(r.doc_id, r.item_id): r.similarity for r in found} == want
+    assert {d % 15 for d, i in want if i == 4} >= {2, 4, 11}
+
+
 def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f", "", 1)], DOCS), spark.createDataFrame([(1, "a b c d e f")], ITEMS)
     assert find_copies(docs, items).count() == 1
