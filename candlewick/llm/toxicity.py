@@ -19,7 +19,7 @@ from candlewick.llm.words import term_numbers
 
 FOLDS = 3
 # About so many labelled rows are used at most, chosen by a hash of doc_id. They fit in the driver.
-MAX_ROWS = 4_000
+MAX_ROWS = 8_000
 TERMS = 1 << 20
 # Insults are often compounds or inflected, so the first bytes of words count as terms too.
 BEGINNINGS = (4, 6, 8)

@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from candlewick.llm import toxicity
 from candlewick.llm.toxicity import score_toxicity, train_chain
 
 SCHEMA = "doc_id long, text string, junk int, toxic int, scores string"
@@ -32,6 +33,14 @@ def test_held_out_rows_are_judged_rightly(spark):
         assert scored.where(F.col(category).cast("boolean") == F.col(f"scores.{category}")).count() >= 0.97 * 302
 
 
+def test_thousands_of_labelled_rows_are_all_used(spark, monkeypatch):
+    used, fit = [], toxicity.fit_link
+    monkeypatch.setattr(toxicity, "fit_link", lambda category, terms, *rest: used.append(len(terms)) or fit(category, terms, *rest))
+    labelled = spark.range(7000).selectExpr("id as doc_id", "concat('word', id % 50) as text", "int(id % 50 = 7) as toxic")
+    train_chain(labelled, ["toxic"])
+    assert max(used) == 7000
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     chain = train_chain(empty, ["toxic"])
