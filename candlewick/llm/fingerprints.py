@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import base64
 import struct
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import Column, functions as F
@@ -18,13 +20,31 @@ from pyspark.sql import Column, functions as F
 CELLS = 24
 _GROWTH = 4
 _MASK = 0xFFFFFFFF
+_ENDS = (". ", "! ", "? ", "。", "！", "？")
+# Longer paragraphs, in bytes, are cut where the last eight bytes have a certain hash, about every 64 bytes.
+LONG = 200
 
 Cells = list[list[int]]
 
 
+def _pieces(paragraph: bytes) -> Iterator[bytes]:
+    start = 0
+    if len(paragraph) > LONG:
+        eights = np.ndarray(len(paragraph) - 7, "<u8", paragraph, strides=(1,))
+        for end in (np.flatnonzero(eights * np.uint64(0x9E3779B97F4A7C15) < np.uint64(1 << 58)) + 8).tolist():
+            yield paragraph[start:end]
+            start = end
+    if start < len(paragraph):
+        yield paragraph[start:]
+
+
 def paragraph_digests(text: str | None) -> set[int]:
-    """64-bit digests of the distinct paragraphs: lines, cut after each sentence that ends in a full stop."""
-    return {xxhash.xxh3_64_intdigest(p) for p in (text or "").replace(". ", ".\n").split("\n") if p}
+    """64-bit digests of the distinct paragraphs: lines, cut after each sentence, and long sentences cut
+    at places that depend only on the text just before, so that an edit leaves the other pieces as they are."""
+    text = text or ""
+    for end in _ENDS:
+        text = text.replace(end, end.rstrip() + "\n")
+    return {xxhash.xxh3_64_intdigest(piece) for p in text.encode().split(b"\n") for piece in _pieces(p)}
 
 
 def _toggle(cells: Cells, digest: int, by: int) -> list[int]:

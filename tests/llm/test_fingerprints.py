@@ -32,5 +32,13 @@ def test_versions_of_texts(spark):
         assert (r.v.fingerprint == r.v.other_fingerprint) == (paragraph_digests(a) == paragraph_digests(b))
 
 
+def test_half_edited_texts_without_full_stops_stay_alike():
+    rng = random.Random(3)
+    for end in ("!! ", "%%% ", "? ", " ", ""):
+        first, second, other = ("".join("".join(rng.choices("abcdefgé", k=6)) + (end if i % 9 == 8 else end and " ") for i in range(150)) for _ in range(3))
+        old, new = paragraph_digests(first + second), paragraph_digests(first + other)
+        assert len(old & new) / len(old | new) > 0.2
+
+
 def test_empty_table(spark):
     assert spark.createDataFrame([], "a string").select(compare_versions(F.col("a"), F.col("a"))).count() == 0
