@@ -47,46 +47,46 @@ def paragraph_digests(text: str | None) -> set[int]:
     return {xxhash.xxh3_64_intdigest(piece) for p in text.encode().split(b"\n") for piece in _pieces(p)}
 
 
-def _toggle(cells: Cells, digest: int, by: int) -> list[int]:
-    third = len(cells) // 3
-    check = digest * 0x9E3779B97F4A7C15 >> 32 & _MASK
-    own = [i * third + (digest >> 21 * i & 0x1FFFFF) % third for i in range(3)]
-    for i in own:
-        cell = cells[i]
-        cell[0] += by
-        cell[1] ^= digest
-        cell[2] ^= check
-    return own
-
-
 def sketch(digests: set[int], size: int = CELLS) -> Cells:
     """A table of ``size`` cells: the number of digests in the cell, and their digests and checks combined."""
-    cells = [[0, 0, 0] for _ in range(size)]
-    for digest in digests:
-        _toggle(cells, digest, 1)
-    return cells
+    own, third = np.fromiter(digests, np.uint64, len(digests)), size // 3
+    at = np.concatenate([(own >> np.uint64(21 * i) & np.uint64(0x1FFFFF)).astype(np.int64) % third + i * third for i in range(3)])
+    combined, checks = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+    np.bitwise_xor.at(combined, at, np.tile(own, 3))
+    np.bitwise_xor.at(checks, at, np.tile(own * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32), 3))
+    return [[*cell] for cell in zip(np.bincount(at, minlength=size).tolist(), combined.tolist(), checks.tolist())]
 
 
 def difference(old: Cells, new: Cells) -> tuple[set[int], set[int]] | None:
     """The digests only in ``old`` and only in ``new``, or None if there are too many for the tables."""
     cells = [[a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]] for a, b in zip(old, new)]
     found: dict[int, set[int]] = {1: set(), -1: set()}
-    waiting = list(range(len(cells)))
+    waiting, third = [i for i, cell in enumerate(cells) if cell[0] in found], len(cells) // 3
     while waiting:
         count, digest, check = cells[waiting.pop()]
         if count in found and digest * 0x9E3779B97F4A7C15 >> 32 & _MASK == check:
             if digest in found[count]:
                 return None
             found[count].add(digest)
-            waiting += _toggle(cells, digest, -count)
+            for i in ((digest & 0x1FFFFF) % third, third + (digest >> 21 & 0x1FFFFF) % third, 2 * third + (digest >> 42 & 0x1FFFFF) % third):
+                cell = cells[i]
+                cell[0] -= count
+                cell[1] ^= digest
+                cell[2] ^= check
+                if cell[0] in found:
+                    waiting.append(i)
     return None if any(any(cell) for cell in cells) else (found[1], found[-1])
 
 
 def changes(old: set[int], new: set[int]) -> tuple[set[int], set[int]]:
     """``difference`` of two sets of digests, with larger tables as long as it fails."""
-    size = CELLS
-    while (found := difference(sketch(old, size), sketch(new, size))) is None:
-        size *= _GROWTH
+    return _changes(old, new, sketch(old), sketch(new))
+
+
+def _changes(old: set[int], new: set[int], old_cells: Cells, new_cells: Cells) -> tuple[set[int], set[int]]:
+    while (found := difference(old_cells, new_cells)) is None:
+        size = len(old_cells) * _GROWTH
+        old_cells, new_cells = sketch(old, size), sketch(new, size)
     return found
 
 
@@ -101,10 +101,11 @@ def _compare(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
     rows = []
     for text, other in zip(texts, others):
         old, new = paragraph_digests(text), paragraph_digests(other)
-        removed, added = changes(old, new)
+        old_cells, new_cells = sketch(old), sketch(new)
+        removed, added = _changes(old, new, old_cells, new_cells)
         shared = len(old) - len(removed)
         either = shared + len(removed) + len(added)
-        rows.append((as_text(sketch(old)), as_text(sketch(new)), shared / either if either else 1.0,
+        rows.append((as_text(old_cells), as_text(new_cells), shared / either if either else 1.0,
                      [f"{d:016x}" for d in sorted(removed)], [f"{d:016x}" for d in sorted(added)]))
     return pd.DataFrame(rows, columns=["fingerprint", "other_fingerprint", "likeness", "removed", "added"])
 
