@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from candlewick.llm.decontamination import find_copies
 from candlewick.llm.mixing import plan_mix
 from candlewick.llm.near_duplicates import near_duplicates
+from candlewick.llm.personal_data import KINDS, examples, find_personal_data, train
+from candlewick.llm.phrases import find_phrases
 from candlewick.llm.repeats import remove_repeats
 from candlewick.llm.secret_scan import LIVE, scan_secrets
 from candlewick.llm.shards import even_tree, place_rows, shard_of, with_new_region
@@ -117,3 +119,24 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it counts as such."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return score_toxicity(docs, toxicity_models(spark, docs, data_dir)).select("doc_id", "scores.p_junk", "scores.p_toxic", "scores.toxic")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, by fixed patterns and by a model of what such data looks like."""
+    kinds = F.array(*map(F.lit, KINDS))
+
+    def listed(spans: Column) -> Column:
+        order = F.array_sort(F.transform(spans, lambda s: F.struct(F.array_position(kinds, s["kind"]).alias("order"), s["start"], s["end"], s["kind"])))
+        return F.array_join(F.transform(order, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("found.patterned", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    found = _table(spark, data_dir, "documents").select("doc_id", find_personal_data(F.col("text"), train(examples())).alias("found"))
+    return found.select("doc_id", *map(count, KINDS), F.sha2(listed(F.col("found.patterned")), 256).alias("base_sha256"),
+                        listed(F.concat("found.patterned", "found.inferred")).alias("spans"))
+
+
+def best_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return find_phrases(_table(spark, data_dir, "documents"), most=2000)
