@@ -28,7 +28,7 @@ SCALE = 2_000_000
 # Pairs of each language, for each phrase that is asked for, that the first step grows, and how many times more each next step does.
 OPENED, MORE = 4, 8
 # Texts are split up to about so many bytes at once, and counted up to so many words.
-SPLIT_BYTES, TOGETHER = 4 << 20, 2_000_000
+SPLIT_BYTES, TOGETHER = 2 << 20, 1_000_000
 # Bits of the filter that tells tasks which pairs to grow. Pairs that share a bit are grown too, which costs time only.
 FILTER_BITS = 1 << 26
 
@@ -87,7 +87,7 @@ def _numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarr
     yield from together()
 
 
-def _rows(schema: list[str], lang: str, columns: dict[str, pa.Array | np.ndarray], step: int = 200_000) -> Iterator[pa.RecordBatch]:
+def _rows(schema: list[str], lang: str, columns: dict[str, pa.Array | np.ndarray], step: int = 50_000) -> Iterator[pa.RecordBatch]:
     count = len(columns["n"])
     kinds = {"lang": pa.string(), "word": pa.string()}
     for at in range(0, count, step):
