@@ -9,8 +9,8 @@ in too many paragraphs for the table, larger tables are tried.
 from __future__ import annotations
 
 import base64
-import struct
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -18,13 +18,14 @@ import xxhash
 from pyspark.sql import Column, functions as F
 
 CELLS = 24
-_GROWTH = 4
-_MASK = 0xFFFFFFFF
+_GROWTH = 8
+_CHECK = np.uint64(0x9E3779B97F4A7C15)
 _ENDS = (". ", "! ", "? ", "。", "！", "？")
 # Longer paragraphs, in bytes, are cut where the last eight bytes have a certain hash, about every 64 bytes.
 LONG = 200
 
-Cells = list[list[int]]
+# Rows whose tables are compared at once.
+TOGETHER = 500
 
 
 def _pieces(paragraph: bytes) -> Iterator[bytes]:
@@ -47,77 +48,103 @@ def paragraph_digests(text: str | None) -> set[int]:
     return {xxhash.xxh3_64_intdigest(piece) for p in text.encode().split(b"\n") for piece in _pieces(p)}
 
 
-def sketch(digests: set[int], size: int = CELLS) -> Cells:
-    """A table of ``size`` cells: the number of digests in the cell, and their digests and checks combined."""
-    own, third = np.fromiter(digests, np.uint64, len(digests)), size // 3
-    at = np.concatenate([(own >> np.uint64(21 * i) & np.uint64(0x1FFFFF)).astype(np.int64) % third + i * third for i in range(3)])
-    combined, checks = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
-    np.bitwise_xor.at(combined, at, np.tile(own, 3))
-    np.bitwise_xor.at(checks, at, np.tile(own * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32), 3))
-    return [[*cell] for cell in zip(np.bincount(at, minlength=size).tolist(), combined.tolist(), checks.tolist())]
-
-
-def difference(old: Cells, new: Cells) -> tuple[set[int], set[int]] | None:
-    """The digests only in ``old`` and only in ``new``, or None if there are too many for the tables."""
-    cells = [[a[0] - b[0], a[1] ^ b[1], a[2] ^ b[2]] for a, b in zip(old, new)]
-    found: dict[int, set[int]] = {1: set(), -1: set()}
-    waiting, third = [i for i, cell in enumerate(cells) if cell[0] in found], len(cells) // 3
-    while waiting:
-        count, digest, check = cells[waiting.pop()]
-        if count in found and digest * 0x9E3779B97F4A7C15 >> 32 & _MASK == check:
-            if digest in found[count]:
-                return None
-            found[count].add(digest)
-            for i in ((digest & 0x1FFFFF) % third, third + (digest >> 21 & 0x1FFFFF) % third, 2 * third + (digest >> 42 & 0x1FFFFF) % third):
-                cell = cells[i]
-                cell[0] -= count
-                cell[1] ^= digest
-                cell[2] ^= check
-                if cell[0] in found:
-                    waiting.append(i)
-    return None if any(any(cell) for cell in cells) else (found[1], found[-1])
-
-
-def changes(old: set[int], new: set[int]) -> tuple[set[int], set[int]]:
-    """``difference`` of two sets of digests, with larger tables as long as it fails."""
-    return _changes(old, new, sketch(old), sketch(new))
-
-
-def _changes(old: set[int], new: set[int], old_cells: Cells, new_cells: Cells) -> tuple[set[int], set[int]]:
-    while (found := difference(old_cells, new_cells)) is None:
-        size = len(old_cells) * _GROWTH
-        old_cells, new_cells = sketch(old, size), sketch(new, size)
-    return found
-
-
-def as_text(cells: Cells) -> str:
-    return base64.b64encode(b"".join(struct.pack("<iQI", *cell) for cell in cells)).decode()
-
-
-_COMPARED = "fingerprint string, other_fingerprint string, likeness double, removed array<string>, added array<string>"
-
-
-def _compare(texts: pd.Series, others: pd.Series) -> pd.DataFrame:
-    rows = []
-    for text, other in zip(texts, others):
-        old, new = paragraph_digests(text), paragraph_digests(other)
-        old_cells, new_cells = sketch(old), sketch(new)
-        removed, added = _changes(old, new, old_cells, new_cells)
-        shared = len(old) - len(removed)
-        either = shared + len(removed) + len(added)
-        rows.append((as_text(old_cells), as_text(new_cells), shared / either if either else 1.0,
-                     [f"{d:016x}" for d in sorted(removed)], [f"{d:016x}" for d in sorted(added)]))
-    return pd.DataFrame(rows, columns=["fingerprint", "other_fingerprint", "likeness", "removed", "added"])
-
-
-def compare_versions(text: Column, other: Column) -> Column:
-    """Compare the fingerprints of two texts of a row.
-
-    Gives a struct: fingerprint and other_fingerprint (of the whole texts), likeness (the share of
-    their distinct paragraphs that both have, 0 to 1), removed and added (digests of the paragraphs
-    that only the first or only the second has, in hexadecimal order).
+def _cells_of(row: np.ndarray, digests: np.ndarray, size: int) -> np.ndarray:
+    """The three cells of each digest, one in each third of the table of its row."""
+    third = np.uint64(size // 3)
+    return np.array([(digests >> np.uint64(21 * i) & np.uint64(0x1FFFFF)) % third + np.uint64(i) * third for i in range(3)]).astype(np.int64) + row * size
+
+
+def _add(cells: np.ndarray, at: np.ndarray, digests: np.ndarray, counts: np.ndarray) -> None:
+    for own in at:
+        np.add.at(cells[0], own, counts)
+        np.bitwise_xor.at(cells[1], own, digests)
+        np.bitwise_xor.at(cells[2], own, digests * _CHECK >> np.uint64(32))
+
+
+def sketch(sets: Sequence[set[int]], size: int = CELLS) -> np.ndarray:
+    """Tables of ``size`` cells, one after another, for sets of digests. A column for each cell: the number
+    of digests in it, and their digests and checks combined."""
+    cells = np.zeros((3, len(sets) * size), np.uint64)
+    counts = np.array([len(own) for own in sets], np.int64)
+    digests = np.fromiter(chain.from_iterable(sets), np.uint64, int(counts.sum()))
+    _add(cells, _cells_of(np.repeat(np.arange(len(sets)), counts), digests, size), digests, np.ones(len(digests), np.uint64))
+    return cells
+
+
+def difference(old: np.ndarray, new: np.ndarray, size: int = CELLS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What two series of tables do not share: rows, digests and signs (1: only old, -1: only new), and
+    for each row whether it came out whole. It doesn't if there are too many digests for the table."""
+    cells = np.array([old[0] - new[0], old[1] ^ new[1], old[2] ^ new[2]])
+    counts, found = cells[0].view(np.int64), [(np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))]
+    for _ in range(size):
+        single = (np.abs(counts) == 1) & (cells[1] * _CHECK >> np.uint64(32) == cells[2])
+        here = np.flatnonzero(single)
+        if not len(here):
+            break
+        digests, row = cells[1, here], here // size
+        at = _cells_of(row, digests, size)
+        # A digest may stand alone in more than one of its cells. It is taken from the first.
+        first = (single[at] & (cells[1][at] == digests)).argmax(axis=0)
+        own = at[first, np.arange(len(here))] == here
+        found.append((row[own], digests[own], counts[here[own]]))
+        _add(cells, at[:, own], digests[own], (-found[-1][2]).view(np.uint64))
+    whole = ~cells.reshape(3, -1, size).any(axis=(0, 2))
+    rows, digests, signs = map(np.concatenate, zip(*found))
+    return rows, digests, signs, whole
+
+
+def changes(old: Sequence[set[int]], new: Sequence[set[int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows, digests and signs as from ``difference``, with larger tables for the rows for which it fails."""
+    size, open_rows, found = CELLS, np.arange(len(old)), []
+    while len(open_rows):
+        rows, digests, signs, whole = difference(*(sketch([sets[i] for i in open_rows], size) for sets in (old, new)), size)
+        found.append((open_rows[rows[whole[rows]]], digests[whole[rows]], signs[whole[rows]]))
+        size, open_rows = size * _GROWTH, open_rows[~whole]
+    return tuple(map(np.concatenate, zip(*found))) if found else (np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.int64))
+
+
+def as_texts(sets: Sequence[set[int]]) -> list[str]:
+    """The fingerprints of sets of digests as text."""
+    packed = np.rec.fromarrays(sketch(sets), dtype=[("count", "<i4"), ("digests", "<u8"), ("checks", "<u4")])
+    return [base64.b64encode(own.tobytes()).decode() for own in packed.reshape(len(sets), CELLS)]
+
+
+def changed_paragraphs(old: Column, new: Column) -> Column:
+    """The digests of the paragraphs that only the old or only the new text has, recovered from the
+    difference of their fingerprints: a struct of two arrays in hexadecimal order, removed and added.
+    A null text is empty."""
+    def compare(old: pd.Series, new: pd.Series) -> pd.DataFrame:
+        found: list[tuple[list[str], list[str]]] = [([], []) for _ in old]
+        rows, digests, signs = changes([*map(paragraph_digests, old)], [*map(paragraph_digests, new)])
+        for row, digest, sign in zip(rows.tolist(), digests.tolist(), signs.tolist()):
+            found[row][sign < 0].append(f"{digest:016x}")
+        return pd.DataFrame([(sorted(a), sorted(b)) for a, b in found], columns=["removed", "added"])
+
+    return F.pandas_udf(compare, "removed array<string>, added array<string>")(old, new)
+
+
+def compare_versions(text: Column, *others: Column) -> Column:
+    """Compare the fingerprint of a text with those of other texts of the row.
+
+    Gives a struct: fingerprint (of the whole text) and others, an array with a struct for each other text:
+    its fingerprint, and likeness, the share of the distinct paragraphs of the two that both have, 0 to 1.
 
     A null text is empty. Empty texts have equal fingerprints and likeness 1. How often a paragraph
-    repeats, and in which order they stand, makes no difference.
+    repeats, and in which order they stand, makes no difference. Each row is compared alone, so repeated
+    rows give repeated results, and an empty table an empty one.
     """
-    return F.pandas_udf(_compare, _COMPARED)(text, other)
+    def compare(texts: pd.Series, *others: pd.Series) -> pd.DataFrame:
+        parts = []
+        for at in range(0, len(texts), TOGETHER):
+            own = [*map(paragraph_digests, texts[at:at + TOGETHER])]
+            versions = []
+            for other in others:
+                its = [*map(paragraph_digests, other[at:at + TOGETHER])]
+                rows, _, signs = changes(own, its)
+                removed, added = (np.bincount(rows[signs == sign], minlength=len(own)).tolist() for sign in (1, -1))
+                versions.append([{"fingerprint": mark, "likeness": (len(a) - less) / (len(a) + more) if a or more else 1.0}
+                                 for mark, a, less, more in zip(as_texts(its), own, removed, added)])
+            parts += zip(as_texts(own), zip(*versions))
+        return pd.DataFrame([(own, [*versions]) for own, versions in parts], columns=["fingerprint", "others"])
+
+    return F.pandas_udf(compare, "fingerprint string, others array<struct<fingerprint string, likeness double>>")(text, *others)
