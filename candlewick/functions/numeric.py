@@ -19,9 +19,8 @@ _SPLITTER = 134217729.0
 # From 2^49 upwards a double's spacing is 1/8 or coarser, so it already is the
 # nearest double to its own two-decimal rounding.
 _EXACT_ABOVE = float(2 ** 49)
-# From 2^52 upwards the scaled product has no fraction bits left; between that
-# and _EXACT_ABOVE (absurd prices only) decimal rounding of the shortest text
-# is used instead.
+# From 2^52 upwards the scaled product has no fraction bits left. The fraction of
+# such a number has so few bits that it is scaled exactly on its own instead.
 _PRODUCT_LIMIT = float(2 ** 52)
 
 
@@ -34,8 +33,8 @@ def round_binary(x: Column, digits: int = 2) -> Column:
     exact product lies; otherwise ``rint`` (half to even) is exact.
     NaN, infinities and nulls pass through unchanged.
     """
-    if not 0 <= digits <= 8:
-        raise ValueError("digits must be between 0 and 8")
+    if not 0 <= digits <= 7:
+        raise ValueError("digits must be between 0 and 7")
     scale = F.lit(float(10 ** digits))
     p = x * scale
     c = x * F.lit(_SPLITTER)
@@ -52,7 +51,7 @@ def round_binary(x: Column, digits: int = 2) -> Column:
     return (
         F.when(x.isNull() | F.isnan(x) | (F.abs(x) >= F.lit(_EXACT_ABOVE)), x)
         .when(F.abs(p) >= F.lit(_PRODUCT_LIMIT),
-              F.bround(x.cast("decimal(38,10)"), digits).cast("double"))
+              F.floor(x) + F.rint((x - F.floor(x)) * scale) / scale)
         .otherwise(rounded / scale)
     )
 

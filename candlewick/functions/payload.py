@@ -33,9 +33,18 @@ _NUMBER_TOKEN = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN|-?Infinit
 _NUMBER_KIND = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
+# Text whose characters are the bytes of a payload: ASCII, a valid UTF-8 sequence of several bytes, or any other byte.
+_BYTES = (r"[\x00-\x7F]+|[\xC2-\xDF][\x80-\xBF]|\xE0[\xA0-\xBF][\x80-\xBF]|[\xE1-\xEC\xEE\xEF][\x80-\xBF]{2}|\xED[\x80-\x9F][\x80-\xBF]"
+          r"|\xF0[\x90-\xBF][\x80-\xBF]{2}|[\xF1-\xF3][\x80-\xBF]{3}|\xF4[\x80-\x8F][\x80-\xBF]{2}|[\x80-\xFF]")
+_REPLACEMENT = "\ufffd".encode().decode("latin-1")
+
+
 def decode_utf8(raw: Column) -> Column:
-    """Bytes as UTF-8 text; each invalid byte becomes U+FFFD. Null stays null."""
-    return F.make_valid_utf8(raw.cast("string"))
+    """Bytes as UTF-8 text; each byte outside a valid sequence becomes U+FFFD. Null stays null."""
+    parts = F.regexp_extract_all(F.decode(raw, "ISO-8859-1"), F.lit(_BYTES), F.lit(0))
+    repaired = F.array_join(F.transform(parts, lambda p: F.when((F.length(p) == 1) & (p >= "\x80"), F.lit(_REPLACEMENT)).otherwise(p)), "")
+    text = raw.cast("string")
+    return F.when(F.is_valid_utf8(text), text).otherwise(F.encode(repaired, "ISO-8859-1").cast("string"))
 
 
 def _looks_structured(c: Column) -> Column:
@@ -55,10 +64,12 @@ def _looks_numeric(c: Column) -> Column:
 
 def _is_one_value(text: Column) -> Column:
     """Whether JSON text has nothing after its first value. Spark's reader stops there, so the text is
-    read as the only element of an array with another field behind it."""
-    around = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":1}')),
-                         "values array<string>, end int", JSON_READ_OPTIONS)
-    return F.coalesce((F.size(around["values"]) == 1) & (around["end"] == 1), F.lit(False))
+    read as the only element of an array, and as the field of an object, with another field behind it.
+    What closes the array cannot close the object as well."""
+    element = F.from_json(F.concat(F.lit('{"values":['), text, F.lit('],"end":1}')),
+                          "values array<string>, end int", JSON_READ_OPTIONS)
+    field = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), "value string, end int", JSON_READ_OPTIONS)
+    return F.coalesce((F.size(element["values"]) == 1) & (element["end"] == 1) & (field["end"] == 1), F.lit(False))
 
 
 # NaN and infinities outside quotes, which a VARIANT cannot hold.

@@ -27,8 +27,8 @@ from candlewick.operators.messages import usable_tick, with_event_time, with_tic
 
 ALERT_THRESHOLD_PCT = 3.0
 SUM_TYPE = "decimal(38,6)"
-# Prices from here on do not fit in exact sums and are added as doubles.
-LARGE_PRICE = 1e20
+# Prices from here on, of either sign, do not fit in SUM_TYPE.
+LARGE_PRICE = 1e32
 
 
 def raw_messages(raw: DataFrame) -> DataFrame:
@@ -94,6 +94,11 @@ def ticks_from_messages(messages: DataFrame, broker_time_only: bool = False,
     )
 
 
+def exact_sum(total: Column, complete: Column) -> Column:
+    """The exact sum of prices, or null where it or one of the prices does not fit. ``sum_double`` stands in then."""
+    return F.when(complete, total).cast(SUM_TYPE)
+
+
 def _partial_aggregates(order: Column, time_order: Column | None = None) -> list[Column]:
     first_by = order if time_order is None else F.struct(time_order, order)
     return [
@@ -103,28 +108,29 @@ def _partial_aggregates(order: Column, time_order: Column | None = None) -> list
         F.max_by("price", first_by).alias("close"),
         F.sum(F.col("volume").cast("long")).alias("volume"),
         F.count(F.lit(1)).alias("tick_count"),
-        F.coalesce(F.sum(F.when(F.col("price") < LARGE_PRICE, F.col("price")).cast(SUM_TYPE)), F.lit(0)).cast(SUM_TYPE).alias("sum_price"),
-        F.coalesce(F.sum(F.when(F.col("price") >= LARGE_PRICE, F.col("price"))), F.lit(0.0)).alias("sum_large"),
+        exact_sum(F.try_sum(F.when(F.abs("price") < LARGE_PRICE, F.col("price")).cast(SUM_TYPE)),
+                  (F.max("price") < LARGE_PRICE) & (F.min("price") > -LARGE_PRICE)).alias("sum_price"),
+        F.sum("price").alias("sum_double"),
         F.min(order).alias("first_key"),
         F.max(order).alias("last_key"),
     ]
 
 
 def candle_partials(ticks: DataFrame, duration: str = "1 minute",
-                    order_by_event_time: bool = False) -> DataFrame:
+                    order_by_event_time: bool = False, also_by: tuple[str, ...] = ()) -> DataFrame:
     """Mergeable partial candles per symbol and epoch-aligned window.
 
     Columns: symbol, window_start, window_end, open, high, low, close, volume,
     tick_count, sum_price, first_key, last_key (packed arrival keys). With
     ``order_by_event_time`` open and close follow event time, ties broken by
-    arrival.
+    arrival. ``also_by`` names further columns to group by, which are kept.
     """
     time_order = F.col("event_time") if order_by_event_time else None
     return (
-        ticks.groupBy("symbol", F.window("event_time", duration).alias("w"))
+        ticks.groupBy("symbol", F.window("event_time", duration).alias("w"), *also_by)
         .agg(*_partial_aggregates(F.col("arrival"), time_order))
-        .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "open", "high", "low", "close", "volume", "tick_count", "sum_price", "sum_large",
+        .select("symbol", *also_by, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                "open", "high", "low", "close", "volume", "tick_count", "sum_price", "sum_double",
                 "first_key", "last_key")
     )
 
@@ -136,15 +142,19 @@ def partials_output(partials: DataFrame) -> DataFrame:
     l_ing, l_part, l_off = arrival_parts(F.col("last_key"))
     return partials.select(
         "symbol", "window_start", "window_end", "open", "high", "low", "close",
-        "volume", "tick_count", F.when(F.col("sum_large") == 0, F.col("sum_price")).alias("sum_price"),
+        "volume", "tick_count", "sum_price",
         f_ing.alias("first_ingestion"), f_part.alias("first_partition"), f_off.alias("first_offset"),
         l_ing.alias("last_ingestion"), l_part.alias("last_partition"), l_off.alias("last_offset"),
     )
 
 
+def _raw_spread() -> Column:
+    return F.when(F.col("low") > 0, (F.col("high") - F.col("low")) / F.col("low") * F.lit(100.0))
+
+
 def finish_candles(partials: DataFrame, threshold: float = ALERT_THRESHOLD_PCT,
-                   label: Column | None = None) -> DataFrame:
-    """Final candle columns from partial candles.
+                   label: Column | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Final candle columns from partial candles, followed by the columns that ``keep`` names.
 
     The mean and the raw spread are computed once in a first projection and
     rounded in the second, so each rounding refers to a column instead of
@@ -154,14 +164,14 @@ def finish_candles(partials: DataFrame, threshold: float = ALERT_THRESHOLD_PCT,
     raw_values = partials.select(
         "*",
         label.alias("window"),
-        ((F.col("sum_price").cast("double") + F.col("sum_large")) / F.col("tick_count")).alias("_mean"),
-        F.when(F.col("low") > 0, (F.col("high") - F.col("low")) / F.col("low") * F.lit(100.0)).alias("_spread"),
+        (F.coalesce(F.col("sum_price").cast("double"), F.col("sum_double")) / F.col("tick_count")).alias("_mean"),
+        _raw_spread().alias("_spread"),
     )
     spread = F.coalesce(round_binary(F.col("_spread")), F.lit(0.0))
     return raw_values.select(
         "symbol", "window_start", "window_end", "window", "open", "high", "low", "close",
         round_binary(F.col("_mean")).alias("avg_price"), "volume", "tick_count",
-        spread.alias("spread_pct"), (spread > F.lit(threshold)).alias("alert"),
+        spread.alias("spread_pct"), (spread > F.lit(threshold)).alias("alert"), *keep,
     )
 
 
@@ -176,7 +186,7 @@ def with_partial_keys(partials: DataFrame) -> DataFrame:
     if "first_key" in partials.columns:
         return partials
     return partials.withColumn(
-        "sum_large", F.when(F.col("sum_price").isNull(), F.lit(float("nan"))).otherwise(0.0)
+        "sum_double", F.coalesce(F.col("sum_price").cast("double"), F.lit(float("nan")))
     ).withColumn(
         "first_key", arrival_key(F.col("first_ingestion"), F.col("first_partition"), F.col("first_offset"))
     ).withColumn(
@@ -191,24 +201,49 @@ def rollup_partials(partials: DataFrame, duration: str) -> DataFrame:
     p = with_partial_keys(partials)
     return (
         p.groupBy("symbol", F.window("window_start", duration).alias("w"))
-        .agg(
-            F.min_by("open", "first_key").alias("open"),
-            F.max("high").alias("high"),
-            F.min("low").alias("low"),
-            F.max_by("close", "last_key").alias("close"),
-            F.sum("volume").alias("volume"),
-            F.sum("tick_count").alias("tick_count"),
-            F.sum("sum_price").cast(SUM_TYPE).alias("sum_price"),
-            F.sum("sum_large").alias("sum_large"),
-            F.min("first_key").alias("first_key"),
-            F.max("last_key").alias("last_key"),
-        )
+        .agg(*_merged_partials())
         .select("symbol", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                "open", "high", "low", "close", "volume", "tick_count", "sum_price", "sum_large",
+                "open", "high", "low", "close", "volume", "tick_count", "sum_price", "sum_double",
                 "first_key", "last_key")
     )
 
 
+def _merged_partials() -> list[Column]:
+    return [
+        F.min_by("open", "first_key").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "last_key").alias("close"),
+        F.sum("volume").alias("volume"),
+        F.sum("tick_count").alias("tick_count"),
+        exact_sum(F.try_sum("sum_price"), F.count("sum_price") == F.count(F.lit(1))).alias("sum_price"),
+        F.sum("sum_double").alias("sum_double"),
+        F.min("first_key").alias("first_key"),
+        F.max("last_key").alias("last_key"),
+    ]
+
+
+def restated_candles(ticks: DataFrame, threshold: float = ALERT_THRESHOLD_PCT) -> DataFrame:
+    """The minute candles that a stream got wrong or missed because ticks came late.
+
+    ``ticks`` has a column ``late`` besides those of usable ticks. Each candle with a late tick comes with
+    the values that all its ticks give, and with late_count, streamed_count (its other ticks) and
+    streamed_alert (whether a candle of those alone raises an alert; null without any).
+
+    Late and timely ticks are aggregated side by side, so a candle merges two rows at most.
+    """
+    partials = candle_partials(ticks, also_by=("late",))
+    alert = F.coalesce(round_binary(F.col("_spread")), F.lit(0.0)) > F.lit(threshold)
+    merged = (partials.withColumn("_spread", _raw_spread()).withColumn("_alert", alert)
+              .groupBy("symbol", "window_start", "window_end")
+              .agg(*_merged_partials(),
+                   F.coalesce(F.sum(F.when(F.col("late"), F.col("tick_count"))), F.lit(0)).alias("late_count"),
+                   F.coalesce(F.sum(F.when(~F.col("late"), F.col("tick_count"))), F.lit(0)).alias("streamed_count"),
+                   F.max(F.when(~F.col("late"), F.col("_alert"))).alias("streamed_alert"))
+              .where(F.col("late_count") > 0))
+    return finish_candles(merged, threshold, keep=("late_count", "streamed_count", "streamed_alert"))
+
+
 def rollup_candles(partials: DataFrame, duration: str,
                    threshold: float = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Finished candles of a coarser grain rolled up from partial candles."""
@@ -270,8 +305,8 @@ def session_candles(ticks: DataFrame, gap_seconds: int = 300, bucket_seconds: in
         F.max_by("close", "last_key").alias("close"),
         F.sum("volume").alias("volume"),
         F.sum("tick_count").alias("tick_count"),
-        F.sum("sum_price").cast(SUM_TYPE).alias("sum_price"),
-            F.sum("sum_large").alias("sum_large"),
+        exact_sum(F.try_sum("sum_price"), F.count("sum_price") == F.count(F.lit(1))).alias("sum_price"),
+        F.sum("sum_double").alias("sum_double"),
     )
     return finish_candles(merged, threshold)
 

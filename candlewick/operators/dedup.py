@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from candlewick.functions.numeric import python_text, with_python_float_text
 from candlewick.functions.payload import arrival_key
+from candlewick.operators.candles import raw_messages
 from candlewick.operators.messages import distinct_messages
 
 DEDUP_COLUMNS = ["partition", "offset", "symbol", "price", "volume", "timestamp", "event_id"]
@@ -85,3 +86,28 @@ def tick_dedup_log(messages: DataFrame) -> DataFrame:
         processing_line(F.col("symbol"), F.col("_price_text"), F.col("volume"),
                         F.col("event_id"), F.col("is_duplicate")).alias("line"),
     )
+
+
+def corrections(raw: DataFrame) -> DataFrame:
+    """Events of a raw table whose messages differ in price or volume, with the first and last of them.
+
+    A null equals only a null and NaN only NaN. Whether copies differ follows from their extremes and the
+    number of nulls, so an event with many copies is reduced before the shuffle.
+    """
+    order = arrival_key(F.col("ingestion_timestamp"), F.col("kafka_partition"), F.col("kafka_offset"))
+
+    def differs(column: str):
+        present = F.count(column)
+        return (F.min(column) != F.max(column)) | ((present > 0) & (present < F.count(F.lit(1))))
+
+    def at(pick, columns: dict[str, str]):
+        return [pick(column, "_arrival").alias(name) for name, column in columns.items()]
+
+    found = (raw_messages(raw).where(F.col("event_id").isNotNull()).withColumn("_arrival", order)
+             .groupBy("event_id").agg(
+                 F.count(F.lit(1)).alias("copies"), F.coalesce(differs("price"), F.lit(False)).alias("_price"),
+                 F.coalesce(differs("volume"), F.lit(False)).alias("_volume"),
+                 *at(F.min_by, {"first_price": "price", "first_volume": "volume"}), *at(F.max_by, {"last_price": "price", "last_volume": "volume"}),
+                 F.min("ingestion_timestamp").alias("first_ingestion"), F.max("ingestion_timestamp").alias("last_ingestion")))
+    return found.where(F.col("_price") | F.col("_volume")).select(
+        "event_id", "copies", "first_price", "last_price", "first_volume", "last_volume", "first_ingestion", "last_ingestion")

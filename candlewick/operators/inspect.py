@@ -77,9 +77,9 @@ def event_id_consistency(raw: DataFrame) -> DataFrame:
     tick's symbol and parsed event time."""
     msgs = raw_messages(raw).where(F.col("event_id").isNotNull())
     id_symbol = F.when(F.col("event_id").contains("-"),
-                       F.regexp_extract("event_id", r"^(.*)-[^-]*$", 1))
-    digits = F.regexp_extract("event_id", r"-([^-]*)$", 1)
-    id_micros = F.when(F.col("event_id").contains("-") & digits.rlike(r"^[0-9]+$"), digits.try_cast("bigint"))
+                       F.regexp_extract("event_id", r"(?s)^(.*)-[^-]*\z", 1))
+    digits = F.regexp_extract("event_id", r"-([^-]*)\z", 1)
+    id_micros = F.when(F.col("event_id").contains("-") & digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
     event = iso_instant(F.col("source_timestamp"))
     return msgs.select(
         "kafka_partition", "kafka_offset", "event_id",

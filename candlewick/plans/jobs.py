@@ -18,6 +18,7 @@ from candlewick.operators import late as L
 from candlewick.operators import messages as M
 from candlewick.operators import publish as P
 from candlewick.operators import quality as Q
+from candlewick.operators.spikes import price_spikes as price_spikes_of
 from candlewick.functions.payload import arrival_key
 from candlewick.schemas import CANDLE
 from candlewick.sources import tables
@@ -142,6 +143,16 @@ def late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.late_ticks(messages(spark, data_dir))
 
 
+def candle_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute candles that late ticks change or add, with what the candle stream made of them."""
+    return C.restated_candles(L.with_lateness(C.ticks_from_messages(messages(spark, data_dir), keep_broker_time=True)))
+
+
+def price_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks priced more than 3 % above the average of their symbol and minute."""
+    return price_spikes_of(C.ticks_from_messages(messages(spark, data_dir)))
+
+
 # ------------------------------------------------------------------ messages
 
 
@@ -284,6 +295,11 @@ def event_id_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.event_id_consistency(raw(spark, data_dir))
 
 
+def tick_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that were delivered again with another price or volume."""
+    return D.corrections(raw(spark, data_dir))
+
+
 def raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table with newly parsed message rows appended, nothing changed."""
     return tables.raw_ticks(spark, data_dir).unionByName(M.raw_rows(tables.tick_messages(spark, data_dir)))

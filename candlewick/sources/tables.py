@@ -58,8 +58,5 @@ def instruments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_raw_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The raw table at ``path`` in ``fmt`` (``parquet``, or ``delta`` where installed)."""
-    reader = spark.read.format(fmt)
-    if fmt == "parquet":
-        reader = reader.schema(RAW)
-    return reader.load(path)
+    """The raw table at ``path`` in ``fmt`` (``parquet``, or ``delta`` where installed), with its own columns and types."""
+    return spark.read.format(fmt).load(path)

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.messages import raw_rows
-from candlewick.sources.streams import message_stream
 
 DEFAULT_TRIGGER = "10 seconds"
 
@@ -40,7 +39,7 @@ def raw_ingest_frame(messages: DataFrame) -> DataFrame:
     return raw_rows(messages, ingestion=F.current_timestamp())
 
 
-def start_writer(frame: DataFrame, path: str, checkpoint: str, *, fmt: str = "parquet",
+def start_writer(frame: DataFrame, path: str | None, checkpoint: str, *, fmt: str = "parquet",
                  available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
                  output_mode: str = "append", partition_by: list[str] | None = None,
                  options: dict[str, str] | None = None) -> StreamingQuery:
@@ -62,16 +61,13 @@ def start_writer(frame: DataFrame, path: str, checkpoint: str, *, fmt: str = "pa
     return writer.start()
 
 
-def start_raw_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint: str, *,
-                     available_now: bool = False, trigger: str = DEFAULT_TRIGGER,
-                     file_glob: str | None = "tick_messages.parquet",
-                     fmt: str = "parquet") -> StreamingQuery:
-    """Stream the message files of ``source_dir`` into the raw table at ``table_dir``.
+def start_raw_ingest(messages: DataFrame, table_dir: str, checkpoint: str, *, available_now: bool = False,
+                     trigger: str = DEFAULT_TRIGGER, fmt: str = "parquet") -> StreamingQuery:
+    """Stream messages, from a folder or a topic, into the raw table at ``table_dir``.
 
     ``fmt`` is the table format: ``parquet``, or ``delta`` where Delta Lake
     is installed. ``available_now`` processes everything present and stops,
     for backfills; otherwise a micro-batch runs every ``trigger``.
     """
-    frame = raw_ingest_frame(message_stream(spark, source_dir, file_glob))
-    return start_writer(frame, table_dir, checkpoint, fmt=fmt,
+    return start_writer(raw_ingest_frame(messages), table_dir, checkpoint, fmt=fmt,
                         available_now=available_now, trigger=trigger)

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from candlewick.operators.candles import alert_messages
 from candlewick.operators.publish import DEFAULT_TOPIC, publishable, shape_ticks, tick_messages_from_ticks
 
 
@@ -19,6 +18,8 @@ def publish_stream(prints: DataFrame, topic: str = DEFAULT_TOPIC) -> DataFrame:
     return tick_messages_from_ticks(shape_ticks(publishable(once), distinct=False), topic)
 
 
-def alert_stream(candle_rows: DataFrame, topic: str = "mkt.alerts") -> DataFrame:
-    """Keyed JSON candle messages for alerting candles only."""
-    return alert_messages(candle_rows).withColumn("topic", F.lit(topic))
+def as_topic_export(published: DataFrame) -> DataFrame:
+    """Published messages with the columns that a topic's export has, so that a folder of them can be read like
+    one. print_id is the offset, and all messages of a micro-batch get its time."""
+    return published.select("key", "value", "topic", F.lit(0).alias("partition"), F.col("print_id").alias("offset"),
+                            F.current_timestamp().alias("timestamp"), F.lit(1).alias("timestamp_type"))

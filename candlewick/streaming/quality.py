@@ -32,8 +32,9 @@ class GatedIngest:
         try:
             summary = summarize(check_results(rows, self.allowed_symbols)).withColumn(
                 "batch_id", F.lit(batch_id).cast("long"))
-            summary.write.mode("overwrite").parquet(f"{self.summary_dir}/batch={batch_id}")
-            result = summary.first().asDict()
+            row = summary.first()
+            batch.sparkSession.createDataFrame([row], summary.schema).write.mode("overwrite").parquet(f"{self.summary_dir}/batch={batch_id}")
+            result = row.asDict()
             if not result["overall_pass"]:
                 raise QualityGateFailed(result)
             rows.write.mode("overwrite").parquet(f"{self.table_dir}/batch={batch_id}")

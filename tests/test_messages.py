@@ -26,6 +26,7 @@ PAYLOADS = [
     b'{"symbol": "AAPL"} {"x": 1}', b'{"symbol": "AAPL"}}', b'{"symbol": "AAPL"},{"symbol": "AAPL"}',
     b'{"symbol": "AA}PL", "more": {"x": [NaN]}, "price": 1.0}\n',
     b'{"symbol": true, "timestamp": 1704101405, "event_id": ["a"], "price": NaN}',
+    b'{"symbol": "AAPL", "price": 1.0}],"end":1,"z":[{}', b'{"symbol": "AAPL", "price": 1.0},"end":1,"z":{}',
 ]
 
 
@@ -54,6 +55,18 @@ def test_parse_rules(spark):
     assert t[19].symbol is None
     assert [t[i].symbol for i in range(20, 24)] == [None, None, None, "AA}PL"] and t[23].price == 1.0
     assert (t[24].symbol, t[24].timestamp, t[24].event_id) == (None,) * 3 and math.isnan(t[24].price)
+    assert [(t[i].symbol, t[i].price) for i in (25, 26)] == [(None, None)] * 2
+
+
+def test_each_invalid_byte_is_replaced(spark):
+    # Made-up bytes: cut, overlong and surrogate sequences between valid ones.
+    mark = "\ufffd"
+    cases = {b"\xe2\x82": mark * 2, b"a\xe2\x82\xacb\xf0\x9f\x92": "a\u20acb" + mark * 3, b"\xc0\xaf\xed\xa0\x80": mark * 5,
+             "é𝄞".encode() + b"\x80\n\x00": "é𝄞" + mark + "\n\x00", b"": "", b"\xf4\x90\x80\x80": mark * 4,
+             b"\xff" + "é".encode() * 50_000: mark + "é" * 50_000}
+    rows = [(0, i, at(9, 30), p) for i, p in enumerate(cases)]
+    got = M.decode_messages(messages(spark, rows)).orderBy("offset").collect()
+    assert [r.value_text for r in got] == [*cases.values()]
 
 
 def test_decode_matches_python(spark):

@@ -13,6 +13,7 @@ def test_round_binary_matches_python_round(spark):
     values += [round(rng.uniform(-1000, 1000), rng.randint(2, 6)) for _ in range(3000)]
     values += [rng.randint(0, 10**6) / 8 for _ in range(500)]
     values += [rng.uniform(-1e6, 1e6) for _ in range(500)]
+    values += [50000000000000.0546875, *(s * rng.randrange(2**52) / 2**k for k in range(3, 8) for s in (1, -1) for _ in range(200))]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = df.select("x", round_binary(F.col("x")).alias("r"), round_binary(F.col("x"), 1).alias("r1")).collect()
     for row in got:
