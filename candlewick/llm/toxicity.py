@@ -47,16 +47,18 @@ class Link:
 def fit_link(category: str, terms: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray, penalty: float = 1e-3) -> Link:
     """Logistic regression with a squared penalty, by accelerated gradient steps, over the terms whose
     share among the labelled rows differs most from chance."""
-    flat = np.concatenate([np.empty(0, np.int32), *terms])
-    row = np.repeat(np.arange(len(terms)), np.array([len(t) for t in terms], np.int64))
     rate = labels.mean() if len(labels) else 0.0
-    seen, hits = np.bincount(flat, minlength=TERMS), np.bincount(flat, labels[row], TERMS)
+    seen, hits = np.zeros(TERMS), np.zeros(TERMS)
+    for own, label in zip(terms, labels):  # row by row, as an array of all terms takes much memory
+        seen[own] += 1
+        hits[own] += label
     chosen = np.argsort(-np.abs(hits - seen * rate) / np.sqrt(seen * rate * (1 - rate) + 1), kind="stable")[:CHOSEN]
     column = np.full(TERMS, -1)
     column[chosen] = np.arange(len(chosen))
     table = np.zeros((len(terms), len(chosen) + earlier.shape[1] + 1), np.float32)
-    known = column[flat] >= 0
-    table[row[known], column[flat[known]]] = 1
+    for row, own in zip(table, terms):
+        here = column[own]
+        row[here[here >= 0]] = 1
     table[:, len(chosen):-1], table[:, -1] = earlier, 1
 
     weights = ahead = np.zeros(table.shape[1], np.float32)
