@@ -244,6 +244,17 @@ def restated_candles(ticks: DataFrame, threshold: float = ALERT_THRESHOLD_PCT) -
     return finish_candles(merged, threshold, keep=("late_count", "streamed_count", "streamed_alert"))
 
 
+def merged_candles(partials: DataFrame, run_hours: int, threshold: float = ALERT_THRESHOLD_PCT) -> DataFrame:
+    """Finished candles from partial candles that several runs left for the same windows, with first_run and
+    last_run: the starts of the runs' intervals in which the first and the last tick landed."""
+    run_us = run_hours * 3_600_000_000
+    merged = partials.groupBy("symbol", "window_start", "window_end").agg(*_merged_partials())
+    for name, key in (("first_run", "first_key"), ("last_run", "last_key")):
+        landed = F.unix_micros(arrival_parts(F.col(key))[0])
+        merged = merged.withColumn(name, F.timestamp_micros(landed - F.pmod(landed, F.lit(run_us))))
+    return finish_candles(merged, threshold, keep=("first_run", "last_run"))
+
+
 def rollup_candles(partials: DataFrame, duration: str,
                    threshold: float = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Finished candles of a coarser grain rolled up from partial candles."""

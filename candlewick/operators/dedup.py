@@ -111,3 +111,21 @@ def corrections(raw: DataFrame) -> DataFrame:
                  F.min("ingestion_timestamp").alias("first_ingestion"), F.max("ingestion_timestamp").alias("last_ingestion")))
     return found.where(F.col("_price") | F.col("_volume")).select(
         "event_id", "copies", "first_price", "last_price", "first_volume", "last_volume", "first_ingestion", "last_ingestion")
+
+
+def reconcile(messages: DataFrame, topic_a: str, topic_b: str) -> DataFrame:
+    """Events that one of two redundant topics lost, or delivered with another price or volume.
+
+    On each topic the first message of an event counts. Both topics are reduced side by side, so the events are
+    shuffled once and never joined. Messages without an id are left out.
+    """
+    order = arrival_key(F.col("timestamp"), F.col("partition"), F.col("offset"))
+    sides = {"a": F.col("topic") == topic_a, "b": F.col("topic") == topic_b}
+    values = [F.min_by(column, F.when(own, F.col("_arrival"))).alias(f"{side}_{column}")
+              for column in ("price", "volume", "timestamp") for side, own in sides.items()]
+    events = (distinct_messages(messages.where(F.col("topic").isin(topic_a, topic_b))).where(F.col("event_id").isNotNull())
+              .withColumn("_arrival", order).groupBy("event_id").agg(*values, *[F.count_if(own).alias(f"_in_{side}") for side, own in sides.items()]))
+    same = F.col("a_price").eqNullSafe(F.col("b_price")) & F.col("a_volume").eqNullSafe(F.col("b_volume"))
+    problem = F.when(F.col("_in_a") == 0, "lost_a").when(F.col("_in_b") == 0, "lost_b").when(~same, "changed")
+    return events.withColumn("problem", problem).where("problem is not null").select(
+        "event_id", "problem", "a_price", "b_price", "a_volume", "b_volume", "a_timestamp", "b_timestamp")

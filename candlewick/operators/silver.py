@@ -58,6 +58,31 @@ def repaired_ticks(judged: DataFrame, listed: DataFrame) -> DataFrame:
     return first_events(join_small(meant, known, "symbol", "inner")).select(*SILVER_COLUMNS[:2], "sent_symbol", *SILVER_COLUMNS[2:])
 
 
+def _time_order() -> Column:
+    """Of ticks at the same time, the first to arrive comes first."""
+    return F.struct("event_time", "ingestion_timestamp", "kafka_partition", "kafka_offset")
+
+
+def return_correlations(silver: DataFrame, minutes: int = 15, least: int = 3) -> DataFrame:
+    """The Pearson correlation of the returns of each two instruments over their common intervals, at least ``least``.
+
+    A return is an interval's last price against that of the interval directly before. Pairs are formed
+    within an interval, where each instrument has one row, so their number depends on the instruments and
+    the time covered, not on the ticks. The correlation is null where either side's returns are constant.
+    """
+    interval = F.floor(F.unix_micros("event_time") / F.lit(minutes * 60_000_000))
+    before = Window.partitionBy("symbol").orderBy("interval")
+    returns = (silver.groupBy("symbol", interval.alias("interval")).agg(F.max_by("price", _time_order()).alias("close"))
+               .withColumn("back", F.col("interval") - F.lag("interval").over(before))
+               .withColumn("change", F.col("close") / F.lag("close").over(before) - 1).where("back = 1"))
+    a, b = (returns.select("interval", F.col("symbol").alias(f"symbol_{side}"), F.col("change").alias(side)) for side in "ab")
+    moves = [F.max(side) - F.min(side) > 1e-12 for side in "ab"]
+    return (a.join(b, "interval").where("symbol_a < symbol_b").groupBy("symbol_a", "symbol_b")
+            .agg(F.count(F.lit(1)).alias("intervals"),
+                 F.when(moves[0] & moves[1], F.covar_pop("a", "b") / (F.stddev_pop("a") * F.stddev_pop("b"))).alias("correlation"))
+            .where(F.col("intervals") >= least))
+
+
 def daily_prices(silver: DataFrame, instruments: DataFrame) -> DataFrame:
     """Prices per instrument and UTC day from Silver ticks: open and close by event time, extremes, volume, the
     volume-weighted price, and the change from the latest earlier day with a tick, however long ago.
@@ -65,8 +90,7 @@ def daily_prices(silver: DataFrame, instruments: DataFrame) -> DataFrame:
     Ticks are reduced map-side; only the daily rows of a symbol are ordered to look back.
     """
     day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / F.lit(86_400_000_000)).cast("int"))
-    order = F.struct("event_time", "ingestion_timestamp", "kafka_partition", "kafka_offset")
-    # Of ticks at the same time, open takes the first that arrived and close the last.
+    order = _time_order()
     days = (silver.groupBy("symbol", day.alias("day")).agg(
         F.min_by("price", order).alias("open"), F.max("price").alias("high"), F.min("price").alias("low"),
         F.max_by("price", order).alias("close"), F.sum(F.col("volume").cast("long")).alias("volume"), F.count(F.lit(1)).alias("tick_count"),

@@ -188,6 +188,14 @@ def tick_dedup_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.tick_dedup_log(messages(spark, data_dir))
 
 
+LINES = ("mkt.line.a", "mkt.line.b")
+
+
+def line_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What one of the two redundant topics lost or delivered differently."""
+    return D.reconcile(spread(tables.read_table(spark, data_dir, "line_messages")), *LINES)
+
+
 # ------------------------------------------------------------------- quality
 
 

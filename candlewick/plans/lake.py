@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from candlewick.operators import silver as S
+from candlewick.operators import candles as C, silver as S
 from candlewick.plans.workspace import new_run_dir
 from candlewick.sources import tables
 
@@ -78,3 +78,43 @@ def gold_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     run, silver = _silver_run(spark, data_dir, "gold")
     S.daily_prices(silver, tables.instruments(spark, data_dir)).write.parquet(f"{run}/gold")
     return spark.read.parquet(f"{run}/gold")
+
+
+def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the 15-minute returns of each two instruments go together."""
+    run, silver = _silver_run(spark, data_dir, "correlations")
+    S.return_correlations(silver).write.parquet(f"{run}/correlations")
+    return spark.read.parquet(f"{run}/correlations")
+
+
+RUN_HOURS = 6
+
+
+def refresh_candles(landed: DataFrame, table_dir: str, run: int) -> None:
+    """Add what landed in one interval of RUN_HOURS to the stored minute candles; ``run`` numbers the interval.
+
+    A run writes the partial candles of its own rows, and the messages they came in. Messages of earlier
+    runs are left out, so what lands again changes nothing. Nothing of an earlier run is rewritten, and a
+    run that failed or is repeated replaces its own files only.
+    """
+    spark, key = landed.sparkSession, ["kafka_partition", "kafka_offset"]
+    seen = existing(spark, f"{table_dir}/messages")
+    if seen is not None:
+        landed = landed.join(seen.where(F.col("run") < run).select(*key), key, "left_anti")
+    C.candle_partials(C.ticks_from_raw(landed)).write.mode("overwrite").parquet(f"{table_dir}/partials/run={run}")
+    landed.select(*key).distinct().write.mode("overwrite").parquet(f"{table_dir}/messages/run={run}")
+
+
+def refreshed_candles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored minute candles: the partial candles of all runs, merged."""
+    return C.merged_candles(spark.read.parquet(f"{table_dir}/partials"), RUN_HOURS)
+
+
+def candle_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minute candles kept current by a run for each six hours in which raw rows landed."""
+    raw, table = tables.raw_ticks(spark, data_dir), f"{new_run_dir(spark, 'candle_refresh')}/candles"
+    run = F.floor(F.unix_micros("ingestion_timestamp") / F.lit(RUN_HOURS * 3_600_000_000))
+    for row in raw.select(run.alias("run")).distinct().orderBy("run").collect():
+        lower, upper = (F.timestamp_micros(F.lit((row.run + i) * RUN_HOURS * 3_600_000_000)) for i in (0, 1))
+        refresh_candles(raw.where((F.col("ingestion_timestamp") >= lower) & (F.col("ingestion_timestamp") < upper)), table, row.run)
+    return refreshed_candles(spark, table)

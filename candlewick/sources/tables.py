@@ -16,6 +16,7 @@ from candlewick.schemas import ENVELOPE, INSTRUMENT, RAW, TRADE_PRINT
 
 SCHEMAS: dict[str, StructType] = {
     "tick_messages": ENVELOPE,
+    "line_messages": ENVELOPE,
     "raw_ticks": RAW,
     "trade_prints": TRADE_PRINT,
     "instruments": INSTRUMENT,
