@@ -272,35 +272,23 @@ def closed_candles(candle_rows: DataFrame, ticks: DataFrame, delay_seconds: int
     return candle_rows.where(F.col("window_end") <= bound)
 
 
-def session_candles(ticks: DataFrame, gap_seconds: int = 300, bucket_seconds: int = 600,
+def session_candles(ticks: DataFrame, gap_seconds: int = 300,
                     threshold: float = ALERT_THRESHOLD_PCT) -> DataFrame:
     """Candles over activity sessions: per symbol, a tick joins the current
     session when it comes less than ``gap_seconds`` after the previous tick
     (in event time), otherwise it opens a new session. A session's window is
     [first event time, last event time + gap).
 
-    Skew-safe sessionisation in two levels. Ticks are first split into
-    sessions inside (symbol, time bucket) groups, so a hot symbol spreads over
-    many tasks; those local sessions are reduced to partial candles. Then only
-    the partials, one row per local session, are ordered per symbol to chain
-    local sessions that continue across bucket edges. Their number is bounded
-    by buckets plus sessions, not by ticks.
+    Ticks of a symbol within one stretch of ``gap_seconds`` always share a
+    session, so each stretch is aggregated to a partial candle, map-side first.
+    Only the partials, at most one per stretch, are ordered per symbol to chain
+    those that belong together.
     """
     gap_us = gap_seconds * 1_000_000
-    bucket_us = bucket_seconds * 1_000_000
     t = F.unix_micros("event_time")
-    local_w = Window.partitionBy("symbol", "_bucket").orderBy("_t")
-    local = (
-        ticks.withColumn("_t", t)
-        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_us)))
-        .withColumn("_prev", F.lag("_t").over(local_w))
-        .withColumn("_new", (F.col("_prev").isNull() | (F.col("_t") - F.col("_prev") >= gap_us)).cast("int"))
-        .withColumn("_local", F.sum("_new").over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy("symbol", "_bucket", "_local")
-        .agg(F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"),
-             *_partial_aggregates(F.col("arrival")))
-    )
-    chain_w = Window.partitionBy("symbol").orderBy("_bucket", "_local")
+    local = (ticks.groupBy("symbol", F.floor(t / F.lit(gap_us)).alias("_stretch"))
+             .agg(F.min(t).alias("_first_t"), F.max(t).alias("_last_t"), *_partial_aggregates(F.col("arrival"))))
+    chain_w = Window.partitionBy("symbol").orderBy("_stretch")
     chained = (
         local.withColumn("_prev_last", F.lag("_last_t").over(chain_w))
         .withColumn("_new", (F.col("_prev_last").isNull()
@@ -310,14 +298,7 @@ def session_candles(ticks: DataFrame, gap_seconds: int = 300, bucket_seconds: in
     merged = chained.groupBy("symbol", "_session").agg(
         F.timestamp_micros(F.min("_first_t")).alias("window_start"),
         F.timestamp_micros(F.max("_last_t") + F.lit(gap_us)).alias("window_end"),
-        F.min_by("open", "first_key").alias("open"),
-        F.max("high").alias("high"),
-        F.min("low").alias("low"),
-        F.max_by("close", "last_key").alias("close"),
-        F.sum("volume").alias("volume"),
-        F.sum("tick_count").alias("tick_count"),
-        exact_sum(F.try_sum("sum_price"), F.count("sum_price") == F.count(F.lit(1))).alias("sum_price"),
-        F.sum("sum_double").alias("sum_double"),
+        *_merged_partials(),
     )
     return finish_candles(merged, threshold)
 

@@ -47,19 +47,24 @@ def with_tick(messages: DataFrame) -> DataFrame:
     return observe_counts(parsed, "tick_parse", payloads_without_tick=no_tick)
 
 
+def one_per_message(rows: DataFrame) -> DataFrame:
+    """Rows derived from messages, once per distinct (topic, partition, offset).
+
+    Copies of a message are equal in every column, so a plain ``distinct`` (a hash aggregate keyed by all
+    columns) keeps one. The rows are hash-partitioned on the message key first: the distinct needs no further
+    shuffle, and later joins on the message key reuse it. Select no more columns than are needed before.
+    """
+    return rows.repartition(*MESSAGE_KEY).distinct()
+
+
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One parsed row per distinct (topic, partition, offset).
 
     Columns: topic, partition, offset, timestamp, symbol, price, volume,
-    source_timestamp, event_id. Copies of a message are equal in every column,
-    so a plain ``distinct`` (a hash aggregate keyed by all columns) keeps one.
-    The rows are hash-partitioned on the message key first: the distinct
-    needs no further shuffle, and later joins on the message key reuse it.
+    source_timestamp, event_id.
     """
-    return with_tick(messages).select(
-        *MESSAGE_KEY, "timestamp",
-        "symbol", "price", "volume", "source_timestamp", "event_id",
-    ).repartition(*MESSAGE_KEY).distinct()
+    return one_per_message(with_tick(messages).select(
+        *MESSAGE_KEY, "timestamp", "symbol", "price", "volume", "source_timestamp", "event_id"))
 
 
 def parsed_ticks(messages: DataFrame) -> DataFrame:
@@ -91,8 +96,8 @@ def with_event_time(messages: DataFrame, text_col: str = "source_timestamp",
 
 def tick_event_times(messages: DataFrame) -> DataFrame:
     """partition, offset, event_time, from_payload per distinct message."""
-    return with_event_time(distinct_messages(messages)).select(
-        "partition", "offset", "event_time", "from_payload")
+    timed = with_event_time(with_tick(messages)).select(*MESSAGE_KEY, "event_time", "from_payload")
+    return one_per_message(timed).select("partition", "offset", "event_time", "from_payload")
 
 
 def raw_rows(messages: DataFrame, ingestion: Column | None = None) -> DataFrame:
@@ -137,11 +142,10 @@ def malformed_reasons(symbol: Column, price: Column, volume: Column,
 
 def malformed_ticks(messages: DataFrame) -> DataFrame:
     """Distinct messages with at least one reason: partition, offset, reasons."""
-    m = distinct_messages(messages)
     reasons = malformed_reasons(F.col("symbol"), F.col("price"), F.col("volume"),
                                 F.col("source_timestamp"), F.col("event_id"))
-    return (m.select("partition", "offset", reasons.alias("reasons"))
-            .where(F.size("reasons") > 0))
+    malformed = with_tick(messages).select(*MESSAGE_KEY, reasons.alias("reasons")).where(F.size("reasons") > 0)
+    return one_per_message(malformed).select("partition", "offset", "reasons")
 
 
 def symbol_partitions(messages: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def symbol_partitions(messages: DataFrame) -> DataFrame:
     per-symbol pass over that small table. A hot symbol never reaches one task
     with its raw rows.
     """
-    per_pair = (distinct_messages(messages)
+    per_pair = (one_per_message(with_tick(messages).select(*MESSAGE_KEY, "symbol"))
                 .groupBy("symbol", "partition").agg(F.count(F.lit(1)).alias("n")))
     # Most messages first, then the lowest partition: one DECIMAL(38,0) key so
     # that max_by keeps a hash aggregate.
