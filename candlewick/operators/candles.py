@@ -117,21 +117,24 @@ def _partial_aggregates(order: Column, time_order: Column | None = None) -> list
 
 
 def candle_partials(ticks: DataFrame, duration: str = "1 minute",
-                    order_by_event_time: bool = False, also_by: tuple[str, ...] = ()) -> DataFrame:
+                    order_by_event_time: bool = False, also_by: tuple[str, ...] = (),
+                    latest_time: bool = False) -> DataFrame:
     """Mergeable partial candles per symbol and epoch-aligned window.
 
     Columns: symbol, window_start, window_end, open, high, low, close, volume,
     tick_count, sum_price, first_key, last_key (packed arrival keys). With
     ``order_by_event_time`` open and close follow event time, ties broken by
     arrival. ``also_by`` names further columns to group by, which are kept.
+    ``latest_time`` adds event_time, that of the candle's latest tick.
     """
+    latest = [F.max("event_time").alias("event_time")] if latest_time else []
     time_order = F.col("event_time") if order_by_event_time else None
     return (
         ticks.groupBy("symbol", F.window("event_time", duration).alias("w"), *also_by)
-        .agg(*_partial_aggregates(F.col("arrival"), time_order))
+        .agg(*_partial_aggregates(F.col("arrival"), time_order), *latest)
         .select("symbol", *also_by, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                 "open", "high", "low", "close", "volume", "tick_count", "sum_price", "sum_double",
-                "first_key", "last_key")
+                "first_key", "last_key", *(["event_time"] if latest_time else []))
     )
 
 
@@ -265,7 +268,8 @@ def closed_candles(candle_rows: DataFrame, ticks: DataFrame, delay_seconds: int
     """The candles a watermark ``delay_seconds`` behind the latest event time has
     closed: window_end <= max(event_time) - delay.
 
-    The bound is a scalar subquery, evaluated once and used as a literal.
+    The bound is a scalar subquery, evaluated once and used as a literal. Stored
+    partial candles with their latest event times can stand in for ``ticks``.
     """
     latest = ticks.select(F.max("event_time")).scalar()
     bound = latest - F.make_dt_interval(secs=F.lit(delay_seconds))

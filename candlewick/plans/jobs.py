@@ -2,7 +2,7 @@
 
 ``data_dir`` holds ``tick_messages.parquet``, ``raw_ticks.parquet``,
 ``trade_prints.parquet`` and ``instruments.parquet``. Batch jobs return a lazy
-DataFrame; stream jobs run their stream to completion over everything present
+DataFrame (``closed_candles`` stores partial candles first); stream jobs run their stream to completion over everything present
 (``availableNow``) in a fresh run folder under ``spark.checkpoint.dir`` and
 return what the sink holds.
 """
@@ -20,6 +20,7 @@ from candlewick.operators import publish as P
 from candlewick.operators import quality as Q
 from candlewick.operators.spikes import price_spikes as price_spikes_of
 from candlewick.functions.payload import arrival_key
+from candlewick.plans.workspace import new_run_dir
 from candlewick.schemas import CANDLE
 from candlewick.sources import tables
 
@@ -27,17 +28,14 @@ from candlewick.sources import tables
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input that has fewer splits than the cluster has cores.
+    """Spread messages that have fewer splits than the cluster has cores.
 
-    A file with one row group is read by one task; parsing JSON is the CPU-heavy
+    A file with one row group is read by one task. Parsing JSON is the CPU-heavy
     part, so a small round-robin shuffle first lets every core parse. Inputs
     already split at least that finely (any large table) are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df._jdf.queryExecution().executedPlan().execute().getNumPartitions()
-    if splits < cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,11 +43,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(tables.raw_ticks(spark, data_dir))
+    return tables.raw_ticks(spark, data_dir)
 
 
 def prints(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(tables.trade_prints(spark, data_dir))
+    return tables.trade_prints(spark, data_dir)
 
 
 def listed_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,9 +101,15 @@ def message_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The message candles a 10-second watermark has closed."""
-    ticks = C.ticks_from_messages(messages(spark, data_dir))
-    return C.closed_candles(C.candles(ticks), ticks)
+    """The message candles a 10-second watermark has closed.
+
+    The partial candles are stored first: their latest event time is needed before any candle can be
+    judged, and the messages are parsed only once.
+    """
+    path = f"{new_run_dir(spark, 'closed_candles')}/partials"
+    C.candle_partials(C.ticks_from_messages(messages(spark, data_dir)), latest_time=True).write.parquet(path)
+    partials = spark.read.parquet(path)
+    return C.closed_candles(C.finish_candles(partials), partials)
 
 
 def event_order_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -203,7 +207,7 @@ def _checks(spark: SparkSession, data_dir: str, positions: range | None = None)
     suite = Q.default_suite()
     if positions is not None:
         suite = [c for c in suite if c.position in positions]
-    return Q.check_results(spread(tables.as_stored(spark, data_dir, "raw_ticks")), listed_symbols(spark, data_dir), suite)
+    return Q.check_results(tables.as_stored(spark, data_dir, "raw_ticks"), listed_symbols(spark, data_dir), suite)
 
 
 def quality_columns(spark: SparkSession, data_dir: str) -> DataFrame:
