@@ -1,5 +1,6 @@
 
 
+import os
 import time
 
 from pyspark.sql import functions as F
@@ -75,6 +76,24 @@ def test_late_data_over_micro_batches(spark, scratch_dir):
     assert got[31].tick_count == 2 and 35 not in got
 
 
+def test_late_data_with_several_files_per_batch(spark, scratch_dir):
+    batches = [[at(9, 30, 5), at(9, 32, 0)], [at(9, 32, 5), at(9, 32, 6)], [at(9, 30, 30), at(9, 33, 0)], [at(9, 30, 40), at(9, 30, 40)]]
+    for i, event in enumerate(e for batch in batches for e in batch):
+        _write(_msgs(spark, [(i, at(9, 40, i), "AAPL", event, 1.0, str(i))]), f"{scratch_dir}/src/drop={i}")
+    partitions = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(partitions)
+    spark.conf.set(partitions, "40")
+    try:
+        report = S.late_data_report(spark, f"{scratch_dir}/src", f"{scratch_dir}/out", f"{scratch_dir}/cp", files_per_batch=2).collect()
+        assert spark.conf.get(partitions) == "40"
+    finally:
+        spark.conf.set(partitions, before)
+    assert sorted((r.batch, r.offset, r.copies) for r in report) == [(2, 4, 1), (3, 6, 1), (3, 7, 1)]
+    # The state is split by cores, as each of its partitions writes files after every batch.
+    kept = [d for d in os.listdir(f"{scratch_dir}/cp/candles/state/0") if d.isdigit()]
+    assert len(kept) == spark.sparkContext.defaultParallelism
+
+
 def test_ingest_restart_adds_no_rows(spark, scratch_dir):
     specs = [(i, at(9, 30, i), "AAPL", at(9, 30, i), 10.0) for i in range(10)]
     msgs = _msgs(spark, specs)
