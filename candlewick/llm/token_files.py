@@ -47,6 +47,7 @@ class WordTokenizer:
     """
 
     _cut = re.compile(r"(?<=\S) (?=\S)")
+    _beside = re.compile(r" \s"), re.compile(r"[^\S ] ")
 
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -55,33 +56,39 @@ class WordTokenizer:
         self._line_end = self._tokenizer.encode("\n", add_special_tokens=False).ids[-1]
         self.type = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
+    def _words(self, text: str) -> list[str]:
+        # Most texts have no other white space beside their spaces, and a plain split is faster.
+        if text[:1] == " " or text[-1:] == " " or any(p.search(text) for p in self._beside):
+            return self._cut.split(text)
+        return text.split(" ")
+
     def _encode_new(self, words: list[str]) -> dict[str, bytes]:
         """Words of one piece are tokenized a thousand at a time, on lines of their own, which is faster
         than one by one. If a group does not come apart into as many lines, its words go one by one."""
-        lines = [w for w in words if w[:1] == " " and [w[1:]] == w.split()]
+        lines = [w for w in words if [w] == w.split()]
         found, groups = {}, [lines[i:i + 1000] for i in range(0, len(lines), 1000)]
-        for group, own in zip(groups, self._tokenizer.encode_batch_fast(["\n".join(g) for g in groups], add_special_tokens=False)):
+        for group, own in zip(groups, self._tokenizer.encode_batch_fast([" " + "\n ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(own.ids, self.type)
             ends = np.flatnonzero(ids == self._line_end)
             if len(ends) == len(group) - 1:
                 data, size = ids.tobytes(), self.type.itemsize
                 found |= {w: data[a * size:b * size] for w, a, b in zip(group, [0, *(ends + 1).tolist()], [*ends.tolist(), len(ids)])}
         rest = [w for w in words if w not in found]
-        others = self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        others = self._tokenizer.encode_batch_fast([w[1:] if w[0] == " " else " " + w for w in rest], add_special_tokens=False)
         return found | {w: np.array(x.ids, self.type).tobytes() for w, x in zip(rest, others)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, in the bytes of ``type``."""
-        words = []
-        for text in texts:
-            first, *rest = self._cut.split(text)
-            words.append([first, *[" " + word for word in rest]])
+        # Words stand without the space before them. The first of a text has none, and is marked by one.
+        words = [self._words(text) for text in texts]
+        for own in words:
+            own[0] = " " + own[0]
         if len(self._known) > MAX_WORDS:
             self._known.clear()
         known = self._known
-        new = list({word for own in words for word in own if word not in known})
+        new = list(set().union(*words).difference(known))
         known.update(self._encode_new(new))
-        encoded = [b"".join([known[word] for word in own]) for own in words]
+        encoded = [b"".join(map(known.__getitem__, own)) for own in words]
         for word in new:
             if len(word) > 64:
                 del known[word]
